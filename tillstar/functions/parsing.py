@@ -1,14 +1,22 @@
 """Text-to-type parsing that reports failures as SQLSTATE codes.
 
-Every parser returns a pair of Columns ``(value, state)``: ``value`` is the
-parsed value or null, ``state`` is null on success (or on a null input) and
-otherwise the SQLSTATE a strict SQL cast would raise. All of it is built from
-JVM-side expressions (regex guards plus ``try_*`` functions), so the parsing
-stays inside whole-stage code generation and never throws under ANSI mode.
+Every parser yields a value (null when the text is null or fails) and a
+state (null on success or on null text, otherwise the SQLSTATE a strict SQL
+cast would raise). All of it is built from JVM-side expressions (regex
+guards plus ``try_*`` functions), so parsing stays inside whole-stage code
+generation and never throws under ANSI mode.
+
+A parser works in two projections. ``parts`` computes each costly piece
+once (the shape test and the raw parse); ``finish`` derives value and state
+from those columns. Expressions inside ``CASE WHEN`` branches are not shared
+by subexpression elimination, so building value and state directly from the
+text would run the regex and the cast several times per field.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,75 +40,96 @@ TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+Getter = Callable[[str], Column]
+
+
+def _state(text: Column, *cases: tuple[Column, str]) -> Column:
+    out = F.when(text.isNull(), F.lit(None).cast("string"))
+    for cond, code in cases:
+        out = out.when(cond, F.lit(code))
+    return out
+
+
+class DoubleParser:
+    """A decimal number as a double; beyond double range is 22003."""
+
+    def parts(self, c: Column) -> dict[str, Column]:
+        shaped = c.rlike(NUMBER_PATTERN)
+        return {"ok": shaped, "num": F.when(shaped, c.try_cast("double"))}
+
+    def finish(self, c: Column, get: Getter) -> tuple[Column, Column]:
+        num = get("num")
+        finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+        state = _state(c, (~get("ok"), INVALID_TEXT), (num.isNull() | ~finite, OUT_OF_RANGE))
+        return F.when(state.isNull(), num), state
+
 
-def parse_double(c: Column) -> tuple[Column, Column]:
-    """Parse a decimal number into a double; beyond double range is 22003."""
-    shaped = c.rlike(NUMBER_PATTERN)
-    parsed = F.when(shaped, c.try_cast("double"))
-    finite = ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
-    state = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~shaped, F.lit(INVALID_TEXT))
-        .when(parsed.isNull() | ~finite, F.lit(OUT_OF_RANGE))
-    )
-    return F.when(state.isNull(), parsed), state
+class IntParser:
+    """A 32-bit integer; a non-integer shape is 22P02, overflow 22003."""
 
+    def parts(self, c: Column) -> dict[str, Column]:
+        shaped = c.rlike(INTEGER_PATTERN)
+        return {"ok": shaped, "num": F.when(shaped, c.try_cast("decimal(38,0)"))}
 
-def parse_int(c: Column) -> tuple[Column, Column]:
-    """Parse a 32-bit integer; a non-integer shape is 22P02, overflow 22003."""
-    shaped = c.rlike(INTEGER_PATTERN)
-    as_decimal = F.when(shaped, c.try_cast("decimal(38,0)"))
-    in_range = as_decimal.between(INT_MIN, INT_MAX)
-    state = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~shaped, F.lit(INVALID_TEXT))
-        .when(as_decimal.isNull() | ~in_range, F.lit(OUT_OF_RANGE))
-    )
-    return F.when(state.isNull(), as_decimal.cast("int")), state
+    def finish(self, c: Column, get: Getter) -> tuple[Column, Column]:
+        num = get("num")
+        out_of_range = num.isNull() | ~num.between(INT_MIN, INT_MAX)
+        state = _state(c, (~get("ok"), INVALID_TEXT), (out_of_range, OUT_OF_RANGE))
+        return F.when(state.isNull(), num.cast("int")), state
 
 
-def parse_date(c: Column) -> tuple[Column, Column]:
-    """Parse ``M/d/yyyy`` or ``yyyy-MM-dd``.
+class DateParser:
+    """``M/d/yyyy`` or ``yyyy-MM-dd``.
 
     A value of neither shape is 22007; a value of the right shape naming a
     day that does not exist (``2/30/2024``) is 22008.
     """
-    us = c.rlike(US_DATE_PATTERN)
-    iso = c.rlike(ISO_DATE_PATTERN)
-    parsed = (
-        F.when(us, F.try_to_date(c, "M/d/yyyy"))
-        .when(iso, F.try_to_date(c, "yyyy-M-d"))
-    )
-    state = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~(us | iso), F.lit(BAD_DATETIME_FORMAT))
-        .when(parsed.isNull(), F.lit(DATETIME_OUT_OF_RANGE))
-    )
-    return F.when(state.isNull(), parsed), state
-
-
-def parse_time_seconds(c: Column) -> tuple[Column, Column]:
-    """Parse ``H:mm`` or ``H:mm:ss`` into seconds since midnight.
+
+    def parts(self, c: Column) -> dict[str, Column]:
+        us = c.rlike(US_DATE_PATTERN)
+        iso = c.rlike(ISO_DATE_PATTERN)
+        parsed = F.when(us, F.try_to_date(c, "M/d/yyyy")).when(iso, F.try_to_date(c, "yyyy-M-d"))
+        return {"ok": us | iso, "day": parsed}
+
+    def finish(self, c: Column, get: Getter) -> tuple[Column, Column]:
+        state = _state(c, (~get("ok"), BAD_DATETIME_FORMAT), (get("day").isNull(), DATETIME_OUT_OF_RANGE))
+        return F.when(state.isNull(), get("day")), state
+
+
+class TimeParser:
+    """``H:mm`` or ``H:mm:ss`` as seconds since midnight.
 
     A value of another shape is 22007; hours from 24, or minutes or seconds
     from 60, are 22008.
     """
-    shaped = c.rlike(TIME_PATTERN)
-    h = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    s = F.coalesce(F.regexp_extract(c, TIME_PATTERN, 4).try_cast("int"), F.lit(0))
-    valid = (h < 24) & (m < 60) & (s < 60)
-    state = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~shaped, F.lit(BAD_DATETIME_FORMAT))
-        .when(~valid, F.lit(DATETIME_OUT_OF_RANGE))
-    )
-    return F.when(state.isNull(), h * 3600 + m * 60 + s), state
+
+    def parts(self, c: Column) -> dict[str, Column]:
+        shaped = c.rlike(TIME_PATTERN)
+        pieces = F.split(F.when(shaped, c), ":")
+        return {
+            "ok": shaped,
+            "h": F.element_at(pieces, 1).try_cast("int"),
+            "m": F.element_at(pieces, 2).try_cast("int"),
+            "s": F.coalesce(F.try_element_at(pieces, F.lit(3)).try_cast("int"), F.lit(0)),
+        }
+
+    def finish(self, c: Column, get: Getter) -> tuple[Column, Column]:
+        h, m, s = get("h"), get("m"), get("s")
+        valid = (h < 24) & (m < 60) & (s < 60)
+        state = _state(c, (~get("ok"), BAD_DATETIME_FORMAT), (~valid, DATETIME_OUT_OF_RANGE))
+        return F.when(state.isNull(), h * 3600 + m * 60 + s), state
 
 
 PARSERS = {
-    "double": parse_double,
-    "int": parse_int,
-    "date": parse_date,
-    "time": parse_time_seconds,
+    "double": DoubleParser(),
+    "int": IntParser(),
+    "date": DateParser(),
+    "time": TimeParser(),
 }
+
+
+def parse(kind: str, c: Column) -> tuple[Column, Column]:
+    """Value and state of text ``c`` in one expression (for single-column use)."""
+    parser = PARSERS[kind]
+    parts = parser.parts(c)
+    return parser.finish(c, lambda name: parts[name])

@@ -44,6 +44,11 @@ def _default_buckets(df: DataFrame) -> int:
     return max(1, int(conf))
 
 
+# Inputs with at most this many rows are numbered in one task, which is
+# cheaper than the bucketed plan; the bound is checked, never assumed.
+SMALL_INPUT_ROWS = 100_000
+
+
 def assign_ids(
     df: DataFrame,
     order_cols: list[str],
@@ -54,10 +59,15 @@ def assign_ids(
     """Add ``id_col`` = ``start`` + rank of the row by ``order_cols`` (1 first).
 
     The order columns must identify rows uniquely for the ids to be
-    deterministic. Nulls sort first.
+    deterministic. Nulls sort first. An input proven to hold at most
+    ``SMALL_INPUT_ROWS`` rows is numbered with one window in one task;
+    larger inputs use the bucketed plan described above.
     """
     buckets = buckets or _default_buckets(df)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        # Bounded by the check above, so one partition is safe.
+        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
     proxy = _numeric_proxy(df, order_cols[0])
 
     if proxy is None or buckets <= 1:

@@ -58,7 +58,7 @@ def typed_column(field: Field, c: Column) -> tuple[Column, Column | None]:
         return fit_char(c, field.width), None
     if field.kind == "varchar":
         return fit_varchar(c, field.width), None
-    return parsing.PARSERS[field.kind](c)
+    return parsing.parse(field.kind, c)
 
 
 def _first_non_null(cols: list[Column]) -> Column:
@@ -74,40 +74,46 @@ def annotate(raw: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:
     parse, ``null_column`` for the first null field and ``null_fields`` for
     the number of null fields.
     """
-    typed, states, raws = {}, [], []
+    # Three projections: the costly pieces of each parse (shape test, raw
+    # parse), then one value and one state column per field, then the first
+    # failure from those columns. No regex or cast is evaluated twice.
+    parsed = [f for f in fields if f.parsed]
+    pieces = []
+    for f in parsed:
+        for name, expr in parsing.PARSERS[f.kind].parts(F.col(f.name)).items():
+            pieces.append(expr.alias(f"_p_{f.name}_{name}"))
+    prepared = raw.select(*keep, *[F.col(f.name) for f in fields], *pieces)
+    values = []
     for f in fields:
-        value, state = typed_column(f, F.col(f.name))
-        typed[f.name] = value
-        if state is not None:
-            raws.append(F.col(f.name).alias(f"raw_{f.name}"))
-            states.append(
-                F.when(state.isNotNull(), F.struct(
-                    state.alias("state"), F.lit(f.name).alias("column"),
-                    F.lit(TYPE_NAMES[f.kind]).alias("type"), F.col(f.name).alias("value"),
-                ))
+        if f.parsed:
+            value, state = parsing.PARSERS[f.kind].finish(
+                F.col(f.name), lambda name, f=f: F.col(f"_p_{f.name}_{name}")
             )
-    first_fail = _first_non_null(states) if states else F.lit(None)
-    null_column = _first_non_null(
-        [F.when(F.col(f.name).isNull(), F.lit(f.name)) for f in fields]
-    )
-    null_fields = reduce(
-        lambda a, b: a + b,
-        [F.col(f.name).isNull().cast("int") for f in fields],
-    )
-    return raw.select(
+            values += [value.alias(f"_v_{f.name}"), state.alias(f"_s_{f.name}")]
+        else:
+            value, _ = typed_column(f, F.col(f.name))
+            values.append(value.alias(f"_v_{f.name}"))
+    staged = prepared.select(*keep, *[F.col(f.name) for f in fields], *values)
+
+    def first_failure(make) -> Column:
+        cols = [F.when(F.col(f"_s_{f.name}").isNotNull(), make(f)) for f in parsed]
+        if not cols:
+            return F.lit(None).cast("string")
+        return _first_non_null(cols)
+
+    null_column = _first_non_null([F.when(F.col(f.name).isNull(), F.lit(f.name)) for f in fields])
+    null_fields = reduce(lambda a, b: a + b, [F.col(f.name).isNull().cast("int") for f in fields])
+    return staged.select(
         *keep,
-        *[typed[f.name].alias(f.name) for f in fields],
-        *raws,
-        first_fail.alias("_fail"),
+        *[F.col(f"_v_{f.name}").alias(f.name) for f in fields],
+        *[F.col(f.name).alias(f"raw_{f.name}") for f in parsed],
+        first_failure(lambda f: F.col(f"_s_{f.name}")).alias("cast_state"),
+        first_failure(lambda f: F.lit(f.name)).alias("cast_column"),
+        first_failure(lambda f: F.lit(TYPE_NAMES[f.kind])).alias("cast_type"),
+        first_failure(lambda f: F.col(f.name)).alias("cast_value"),
         null_column.alias("null_column"),
-        null_fields.alias("null_fields"),
-    ).select(
-        "*",
-        F.col("_fail.state").alias("cast_state"),
-        F.col("_fail.column").alias("cast_column"),
-        F.col("_fail.type").alias("cast_type"),
-        F.col("_fail.value").alias("cast_value"),
-    ).drop("_fail")
+        null_fields.cast("int").alias("null_fields"),
+    )
 
 
 def mark_first_wins(

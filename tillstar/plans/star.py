@@ -237,3 +237,61 @@ def mart_projection(wide: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return wide.select(*cols)
+
+
+# Storage shapes ---------------------------------------------------------------
+# All dictionaries are stored as one table partitioned by ``kind``, and all
+# dimensions as one table partitioned by ``dimension``, so that a load step
+# writes once instead of once per dictionary or dimension.
+
+ENTRY_COLUMNS = ["kind", "id", "label", "branch", "city_id"]
+VERSION_COLUMNS = ["dimension", "id", "key_id", "branch", "label", "start_ts", "end_ts", "is_current"]
+
+
+def stack_entries(entries: dict[str, DataFrame]) -> DataFrame:
+    """Dictionary entries of every kind in one frame: ``kind, id, label, branch, city_id``."""
+    parts = []
+    for name, df in entries.items():
+        if name == "branch":
+            parts.append(df.select(F.lit(name).alias("kind"), "id", F.lit(None).cast("string").alias("label"),
+                                   "branch", F.col("city_id").cast("long")))
+        else:
+            parts.append(df.select(F.lit(name).alias("kind"), "id", F.col(name).alias("label"),
+                                   F.lit(None).cast("string").alias("branch"), F.lit(None).cast("long").alias("city_id")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def unstack_entries(stacked: DataFrame) -> dict[str, DataFrame]:
+    """The per-dictionary frames of :func:`stack_entries`."""
+    out = {"branch": stacked.filter(F.col("kind") == "branch").select("id", "branch", "city_id")}
+    for name in ["city"] + LABEL_DICTIONARIES:
+        out[name] = stacked.filter(F.col("kind") == name).select("id", F.col("label").alias(name))
+    return out
+
+
+def stack_dimensions(dims: dict[str, DataFrame]) -> DataFrame:
+    """Versions of every dimension in one frame (see ``VERSION_COLUMNS``)."""
+    parts = []
+    for name, (key, attrs) in DIMENSIONS.items():
+        d = dims[name]
+        branch = F.col("branch") if name == "dim_branch" else F.lit(None).cast("string")
+        label = F.col(attrs[-1])
+        parts.append(d.select(F.lit(name).alias("dimension"), "id", F.col(key).alias("key_id"),
+                              branch.alias("branch"), label.alias("label"), "start_ts", "end_ts", "is_current"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def unstack_dimensions(stacked: DataFrame) -> dict[str, DataFrame]:
+    """The per-dimension frames of :func:`stack_dimensions`."""
+    out = {}
+    for name, (key, attrs) in DIMENSIONS.items():
+        d = stacked.filter(F.col("dimension") == name)
+        cols = ["branch", F.col("label").alias("city")] if name == "dim_branch" else [F.col("label").alias(attrs[0])]
+        out[name] = d.select("id", F.col("key_id").alias(key), *cols, "start_ts", "end_ts", "is_current")
+    return out

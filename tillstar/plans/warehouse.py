@@ -69,11 +69,23 @@ class Warehouse:
     def read(self, layer: str) -> DataFrame:
         return self.store.read(layer)
 
+    def table(self, name: str) -> DataFrame:
+        """A warehouse table by name: a layer, one of the dictionaries or one of the dimensions."""
+        if name in star.ALL_DICTIONARIES:
+            return self.dictionaries()[name]
+        if name in star.DIMENSIONS:
+            return self.dimensions()[name]
+        if name == "mart":
+            return self.mart()
+        return self.read(name)
+
     def dictionaries(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in star.ALL_DICTIONARIES}
+        """The six dictionaries, each in its own shape."""
+        return star.unstack_entries(self.read("dictionaries"))
 
     def dimensions(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in star.DIMENSIONS}
+        """The five type-2 dimensions, each in its own shape."""
+        return star.unstack_dimensions(self.read("dimensions"))
 
     def mart(self) -> DataFrame:
         """The published mart, columns in their defined order."""
@@ -89,13 +101,14 @@ class Warehouse:
         replaces = {}
         cal = build_calendar(spark, self.calendar_start, self.calendar_end)
         replaces["calendar"] = (self.store.write("calendar", cal), cal.schema)
-        for name, (key, attrs) in star.DIMENSIONS.items():
-            dim = empty_dimension(spark, key, attrs)
-            replaces[name] = (self.store.write(name, dim), dim.schema)
-        empties = {
-            "raw": _schema_of(RAW_COLUMNS, string_after=4),
-            **{name: _dictionary_schema(name) for name in star.ALL_DICTIONARIES},
-        }
+        dims = star.stack_dimensions(
+            {name: empty_dimension(spark, key, attrs) for name, (key, attrs) in star.DIMENSIONS.items()}
+        )
+        replaces["dimensions"] = (self.store.write("dimensions", dims, partition_by=["dimension"]), dims.schema)
+        entries = star.stack_entries(
+            {name: spark.createDataFrame([], _dictionary_schema(name)) for name in star.ALL_DICTIONARIES}
+        )
+        empties = {"raw": _schema_of(RAW_COLUMNS, string_after=4), "dictionaries": entries.schema}
         for name, schema in empties.items():
             replaces[name] = (None, schema)
         self.store.commit(replaces=replaces, steps=["init"])
@@ -117,6 +130,17 @@ class Warehouse:
         self._load_facts(batch)
         self._publish(batch, publish)
 
+    def _last_id(self, layer: str) -> int:
+        """Largest id of a numbered layer, kept in the commit log so no load rescans history."""
+        known = self.store.catalog.meta.get(f"last_id:{layer}")
+        if known is not None:
+            return int(known)
+        return max_id(self.read(layer)) if self.store.has(layer) else 0
+
+    def _rows_in(self, folder: str) -> int:
+        """Rows of a just-written folder; Parquet footers answer it without reading data."""
+        return self.spark.read.parquet(self.store.path(folder)).count()
+
     def _step(self, batch: str, name: str) -> str:
         return f"{batch}:{name}"
 
@@ -124,7 +148,11 @@ class Warehouse:
         step = self._step(batch, "raw")
         if self.store.done(step):
             return
-        df = raw_batch.select(*RAW_COLUMNS)
+        # Land the stage ordered by arrival: split into ranges of src_seq whose
+        # size adaptive execution chooses, so that validation runs in parallel
+        # whatever the delivered layout (a few large files, unsplittable
+        # compressed CSV) and later lookups by src_seq can skip row groups.
+        df = raw_batch.select(*RAW_COLUMNS).repartitionByRange(F.col("src_seq")).sortWithinPartitions("src_seq")
         folder = self.store.write("raw", df, tag=batch)
         self.store.commit(appends={"raw": (folder, df.schema)}, steps=[step])
 
@@ -143,7 +171,7 @@ class Warehouse:
         try:
             valid = valid_rows(validated)
             valid_folder = self.store.write("valid", valid, tag=batch)
-            start = max_id(self.read("errors")) if self.store.has("errors") else 0
+            start = self._last_id("errors")
             errors = error_rows(validated, start)
             error_folder = self.store.write("errors", errors, tag=batch)
         finally:
@@ -151,6 +179,7 @@ class Warehouse:
         self.store.commit(
             appends={"valid": (valid_folder, valid.schema), "errors": (error_folder, errors.schema)},
             steps=[step],
+            meta={"last_id:errors": start + self._rows_in(error_folder)},
         )
 
     def _extend_dictionaries(self, batch: str) -> None:
@@ -159,13 +188,15 @@ class Warehouse:
             return
         firsts = star.label_firsts(self.store.read_tagged("valid", batch)).persist()
         try:
-            new = star.extend_dictionaries(self.dictionaries(), firsts)
-            appends = {}
-            for name, df in new.items():
-                appends[name] = (self.store.write(name, df, tag=batch), df.schema)
+            new = star.stack_entries(star.extend_dictionaries(self.dictionaries(), firsts))
+            folder = self.store.write("dictionaries", new, tag=batch, partition_by=["kind"])
         finally:
             firsts.unpersist()
-        self.store.commit(appends=appends, steps=[step])
+        # A batch without new labels writes no partition; its folder is not kept.
+        if any(n.startswith("kind=") for n in self.store.files.list_names(self.store.path(folder))):
+            self.store.commit(appends={"dictionaries": (folder, new.schema)}, steps=[step])
+        else:
+            self.store.commit(steps=[step])
 
     def _normalize(self, batch: str) -> None:
         step = self._step(batch, "sales")
@@ -179,9 +210,15 @@ class Warehouse:
         step = self._step(batch, "dimensions")
         if self.store.done(step):
             return
-        merged = star.merge_dimensions(self.dimensions(), self.dictionaries(), as_of)
-        replaces = {name: (self.store.write(name, df, tag=batch), df.schema) for name, df in merged.items()}
-        self.store.commit(replaces=replaces, steps=[step])
+        source = list(self.store.catalog.layers.get("dictionaries", []))
+        if self.store.catalog.meta.get("dimensions_merged_from") == source:
+            # No dictionary entry was added since the last merge, so none can change a dimension.
+            self.store.commit(steps=[step])
+            return
+        merged = star.stack_dimensions(star.merge_dimensions(self.dimensions(), self.dictionaries(), as_of))
+        folder = self.store.write("dimensions", merged, tag=batch, partition_by=["dimension"])
+        self.store.commit(replaces={"dimensions": (folder, merged.schema)}, steps=[step],
+                          meta={"dimensions_merged_from": source})
 
     def _load_facts(self, batch: str) -> None:
         step = self._step(batch, "facts")
@@ -199,10 +236,11 @@ class Warehouse:
             )
         resolvers = star.version_resolvers(self.dimensions(), self.dictionaries())
         rows = star.fact_rows(sales, resolvers)
-        start = max_id(self.read("facts")) if self.store.has("facts") else 0
+        start = self._last_id("facts")
         facts = assign_ids(rows, ["src_seq"], start).select(*star.FACT_COLUMNS, "src_seq")
         folder = self.store.write("facts", facts, tag=batch)
-        self.store.commit(appends={"facts": (folder, facts.schema)}, steps=[step])
+        self.store.commit(appends={"facts": (folder, facts.schema)}, steps=[step],
+                          meta={"last_id:facts": start + self._rows_in(folder)})
 
     def _publish(self, batch: str, publish: str) -> None:
         step = self._step(batch, "mart")

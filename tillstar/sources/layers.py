@@ -86,9 +86,10 @@ class Catalog:
     layers: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     steps: list[str] = field(default_factory=list)
+    meta: dict = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({"layers": self.layers, "schemas": self.schemas, "steps": self.steps})
+        return json.dumps({"layers": self.layers, "schemas": self.schemas, "steps": self.steps, "meta": self.meta})
 
 
 class LayerStore:
@@ -110,7 +111,7 @@ class LayerStore:
             return Catalog()
         latest = max(names, key=lambda n: int(n.split(".")[0]))
         data = json.loads(self.files.read_text(f"{self._log}/{latest}"))
-        return Catalog(int(latest.split(".")[0]), data["layers"], data["schemas"], data["steps"])
+        return Catalog(int(latest.split(".")[0]), data["layers"], data["schemas"], data["steps"], data.get("meta", {}))
 
     def refresh(self) -> None:
         self.catalog = self._load()
@@ -160,8 +161,9 @@ class LayerStore:
         appends: dict[str, tuple[str, T.StructType]] | None = None,
         replaces: dict[str, tuple[str | None, T.StructType]] | None = None,
         steps: list[str] | None = None,
+        meta: dict | None = None,
     ) -> None:
-        """Publish folders and finished steps in one atomic commit record."""
+        """Publish folders, finished steps and metadata in one atomic commit record."""
         if self.before_commit is not None:
             self.before_commit(steps or [])
         cat = self.catalog
@@ -173,7 +175,10 @@ class LayerStore:
         for layer, (folder, schema) in (replaces or {}).items():
             layers[layer] = [folder] if folder else []
             schemas[layer] = schema.json()
-        new = Catalog(cat.version + 1, layers, schemas, cat.steps + [s for s in (steps or []) if s not in cat.steps])
+        new = Catalog(
+            cat.version + 1, layers, schemas, cat.steps + [s for s in (steps or []) if s not in cat.steps],
+            {**cat.meta, **(meta or {})},
+        )
         self.files.mkdirs(self._log)
         if not self.files.publish_text(f"{self._log}/{new.version:010d}.json", new.to_json()):
             raise RuntimeError(f"another writer committed version {new.version} of {self.root}")
