@@ -104,7 +104,7 @@ class Warehouse:
         dims = star.stack_dimensions(
             {name: empty_dimension(spark, key, attrs) for name, (key, attrs) in star.DIMENSIONS.items()}
         )
-        replaces["dimensions"] = (self.store.write("dimensions", dims, partition_by=["dimension"]), dims.schema)
+        replaces["dimensions"] = (self.store.write("dimensions", dims), dims.schema)
         entries = star.stack_entries(
             {name: spark.createDataFrame([], _dictionary_schema(name)) for name in star.ALL_DICTIONARIES}
         )
@@ -189,11 +189,11 @@ class Warehouse:
         firsts = star.label_firsts(self.store.read_tagged("valid", batch)).persist()
         try:
             new = star.stack_entries(star.extend_dictionaries(self.dictionaries(), firsts))
-            folder = self.store.write("dictionaries", new, tag=batch, partition_by=["kind"])
+            folder = self.store.write("dictionaries", new, tag=batch)
         finally:
             firsts.unpersist()
-        # A batch without new labels writes no partition; its folder is not kept.
-        if any(n.startswith("kind=") for n in self.store.files.list_names(self.store.path(folder))):
+        # A batch without new labels adds nothing; its empty folder is not kept.
+        if self._rows_in(folder) > 0:
             self.store.commit(appends={"dictionaries": (folder, new.schema)}, steps=[step])
         else:
             self.store.commit(steps=[step])
@@ -216,7 +216,7 @@ class Warehouse:
             self.store.commit(steps=[step])
             return
         merged = star.stack_dimensions(star.merge_dimensions(self.dimensions(), self.dictionaries(), as_of))
-        folder = self.store.write("dimensions", merged, tag=batch, partition_by=["dimension"])
+        folder = self.store.write("dimensions", merged, tag=batch)
         self.store.commit(replaces={"dimensions": (folder, merged.schema)}, steps=[step],
                           meta={"dimensions_merged_from": source})
 
