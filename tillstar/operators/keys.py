@@ -100,6 +100,41 @@ def assign_ids(
     )
 
 
+def assign_group_ids(
+    df: DataFrame,
+    group_col: str,
+    order_cols: list[str],
+    starts: dict,
+    id_col: str = "id",
+) -> DataFrame:
+    """Like :func:`assign_ids`, with a separate id sequence per value of ``group_col``.
+
+    ``starts`` maps a group to its largest stored id (missing groups start
+    at 0). Groups are few (the dictionaries or dimensions of a warehouse);
+    each group is numbered on its own with the bounded or bucketed plan.
+    """
+    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        # Bounded by the check above: one window per group, one job in all.
+        pairs = [x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))]
+        start = F.coalesce(F.element_at(F.create_map(*pairs), F.col(group_col)), F.lit(0)) if pairs else F.lit(0)
+        order = [F.col(c).asc_nulls_first() for c in order_cols]
+        rank = F.row_number().over(Window.partitionBy(group_col).orderBy(*order))
+        return df.withColumn(id_col, (start + rank).cast("long"))
+    groups = [r[0] for r in df.select(group_col).distinct().collect()]
+    out = None
+    for g in groups:
+        part = assign_ids(df.filter(F.col(group_col) == F.lit(g)), order_cols, int(starts.get(g, 0)), id_col)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
+    return out
+
+
+def max_ids(df: DataFrame, group_col: str, id_col: str = "id") -> dict:
+    """Largest id per group (one small aggregate)."""
+    return {r[0]: int(r[1]) for r in df.groupBy(group_col).agg(F.max(id_col)).collect() if r[1] is not None}
+
+
 def max_id(df: DataFrame | None, id_col: str = "id") -> int:
     """Largest stored id, 0 for an empty or missing table."""
     if df is None:

@@ -23,13 +23,14 @@ exactly and null-safely.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import OPEN_END
-from tillstar.operators.keys import assign_ids, max_id, null_safe_match
+from tillstar.operators.keys import assign_group_ids, assign_ids, max_id, max_ids, null_safe_match
 
 
 def empty_dimension(spark: SparkSession, key: str, attrs: list[str]) -> DataFrame:
@@ -53,41 +54,45 @@ def dimension_schema(key: str, attrs: list[str]) -> T.StructType:
 def scd2_merge(
     dim: DataFrame,
     changes: DataFrame,
-    key: str,
+    key: str | list[str],
     attrs: list[str],
     order_cols: list[str],
     as_of: Column | dt.date,
+    group: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` into the dimension ``dim``.
 
-    ``changes`` has ``key``, ``attrs`` and ``order_cols``; ``as_of`` is a
-    date or a date column of ``changes`` giving each change's effective day.
-    A change with a null key adds nothing (it resolves to the unknown
-    member). New versions get ids after the largest stored id, in change
-    order. Returns ``(dimension, new_versions)``.
+    ``changes`` has the ``key`` column(s), ``attrs`` and ``order_cols``;
+    ``as_of`` is a date or a date column of ``changes`` giving each change's
+    effective day. A change with a null key adds nothing (it resolves to the
+    unknown member). New versions get ids after the largest stored id, in
+    change order; with ``group`` (one of the key columns) every group keeps
+    its own id sequence, so several dimensions can be merged in one pass.
+    Returns ``(dimension, new_versions)``.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
     order_struct = F.struct(*[F.col(c) for c in order_cols], as_of_col.cast("date").alias("_as_of"))
-    firsts = (
-        changes.filter(F.col(key).isNotNull())
-        .groupBy(key, *attrs)
-        .agg(F.min(order_struct).alias("_o"))
-    )
-    known = dim.filter(F.col(key).isNotNull()).select(key, *attrs)
-    cols = [key] + attrs
+    firsts = changes.filter(present).groupBy(*keys, *attrs).agg(F.min(order_struct).alias("_o"))
+    known = dim.filter(present).select(*keys, *attrs)
+    cols = keys + attrs
     new = firsts.join(known, null_safe_match(firsts, known, cols), "left_anti").select(
         *cols, *[F.col(f"_o.{c}").alias(f"_o_{c}") for c in order_cols], F.col("_o._as_of").alias("start_ts")
     )
-    new = assign_ids(new, [f"_o_{c}" for c in order_cols] + [key], max_id(dim)).select(
-        "id", *cols, "start_ts"
-    )
+    order = [f"_o_{c}" for c in order_cols] + keys
+    if group is None:
+        new = assign_ids(new, order, max_id(dim))
+    else:
+        new = assign_group_ids(new, group, order, max_ids(dim, group))
+    new = new.select("id", *cols, "start_ts")
 
     is_open = F.col("is_current").eqNullSafe(True)
-    touched = new.select(key).distinct()
+    touched = new.select(*keys).distinct()
     open_versions = dim.filter(is_open)
-    settled = dim.filter(~is_open).unionByName(open_versions.join(touched, key, "left_anti"))
-    chain = open_versions.join(touched, key, "left_semi").select("id", *cols, "start_ts").unionByName(new)
-    by_key = Window.partitionBy(key).orderBy("id")
+    settled = dim.filter(~is_open).unionByName(open_versions.join(touched, keys, "left_anti"))
+    chain = open_versions.join(touched, keys, "left_semi").select("id", *cols, "start_ts").unionByName(new)
+    by_key = Window.partitionBy(*keys).orderBy("id")
     chain = chain.select(
         "id", *cols, "start_ts",
         F.coalesce(F.lead("start_ts").over(by_key), F.lit(OPEN_END)).alias("end_ts"),

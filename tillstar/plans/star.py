@@ -18,7 +18,7 @@ from tillstar.functions.calendar import (
     DAY_ATTRIBUTES, combine_date_time, date_key, epoch_seconds, from_epoch_seconds,
 )
 from tillstar.functions.money import MART_DECIMALS, sales_measures, to_decimal
-from tillstar.operators.keys import get_or_create
+from tillstar.operators.keys import assign_group_ids, assign_ids, get_or_create, max_ids, null_safe_match
 from tillstar.operators.scd2 import resolve_versions, scd2_merge
 
 # Label dictionaries keyed by a single label column.
@@ -295,3 +295,82 @@ def unstack_dimensions(stacked: DataFrame) -> dict[str, DataFrame]:
         cols = ["branch", F.col("label").alias("city")] if name == "dim_branch" else [F.col("label").alias(attrs[0])]
         out[name] = d.select("id", F.col("key_id").alias(key), *cols, "start_ts", "end_ts", "is_current")
     return out
+
+
+# Stacked steps -------------------------------------------------------------------
+# The load works on the stacked tables directly: one numbering for the new
+# entries of all dictionaries, one merge for all dimensions and one resolver
+# from entries to versions, instead of one small job per table.
+
+
+def new_entries(entries: DataFrame, firsts: DataFrame) -> DataFrame:
+    """New dictionary entries (stacked shape) for a batch's label firsts.
+
+    Labels and cities are numbered first (each kind after its largest
+    stored id, in order of first arrival); branch pairs then get the ids of
+    their cities, including cities created by this batch.
+    """
+    starts = max_ids(entries, "kind")
+    pairs = firsts.filter(F.col("kind") == "branch").select("branch", F.col("label").alias("city"), "first_seq")
+    cities = pairs.groupBy(F.col("city").alias("label")).agg(F.min("first_seq").alias("first_seq")).select(
+        F.lit("city").alias("kind"), "label", "first_seq")
+    labels = firsts.filter(F.col("kind") != "branch").select("kind", "label", "first_seq")
+    candidates = cities.unionByName(labels)
+    known = entries.filter(F.col("kind") != "branch").select("kind", "label")
+    fresh = candidates.join(known, null_safe_match(candidates, known, ["kind", "label"]), "left_anti")
+    numbered = assign_group_ids(fresh, "kind", ["first_seq", "label"], starts).select(
+        "kind", "id", "label", F.lit(None).cast("string").alias("branch"), F.lit(None).cast("long").alias("city_id"))
+    city_ids = entries.filter(F.col("kind") == "city").select("id", "label").unionByName(
+        numbered.filter(F.col("kind") == "city").select("id", "label"))
+    with_ids = pairs.join(city_ids.select(F.col("id").alias("city_id"), F.col("label").alias("city")), "city")
+    known_pairs = entries.filter(F.col("kind") == "branch").select("branch", "city_id")
+    fresh_pairs = with_ids.join(known_pairs, null_safe_match(with_ids, known_pairs, ["branch", "city_id"]), "left_anti")
+    branches = assign_ids(fresh_pairs, ["first_seq", "branch", "city_id"], int(starts.get("branch", 0))).select(
+        F.lit("branch").alias("kind"), "id", F.lit(None).cast("string").alias("label"), "branch", "city_id")
+    return numbered.unionByName(branches)
+
+
+def stacked_changes(entries: DataFrame) -> DataFrame:
+    """Every dictionary entry as a change of its dimension: ``dimension, key_id, branch, label``."""
+    cities = entries.filter(F.col("kind") == "city").select(F.col("id").alias("city_id"), F.col("label").alias("city"))
+    branches = entries.filter(F.col("kind") == "branch").join(cities, "city_id").select(
+        F.lit("dim_branch").alias("dimension"), F.col("id").alias("key_id"), "branch", F.col("city").alias("label"))
+    labels = entries.filter(F.col("kind").isin(LABEL_DICTIONARIES)).select(
+        F.concat(F.lit("dim_"), F.col("kind")).alias("dimension"), F.col("id").alias("key_id"),
+        F.lit(None).cast("string").alias("branch"), "label")
+    return branches.unionByName(labels)
+
+
+def merge_stacked_dimensions(versions: DataFrame, entries: DataFrame, as_of: dt.date) -> DataFrame:
+    """All five dimensions merged with every dictionary entry in one pass."""
+    merged, _ = scd2_merge(
+        versions, stacked_changes(entries), ["dimension", "key_id"], ["branch", "label"], ["key_id"], as_of,
+        group="dimension",
+    )
+    return merged
+
+
+def stacked_resolver(versions: DataFrame, entries: DataFrame) -> DataFrame:
+    """``dimension, key_id, version``: the version holding each entry's current labels."""
+    changes = stacked_changes(entries)
+    v = versions.filter(F.col("key_id").isNotNull()).select(
+        "dimension", "key_id", "branch", "label", F.col("id").alias("version"))
+    cond = null_safe_match(changes, v, ["dimension", "key_id", "branch", "label"])
+    return changes.join(v, cond).select(changes["dimension"], changes["key_id"], v["version"])
+
+
+def stacked_fact_rows(sales: DataFrame, resolver: DataFrame) -> DataFrame:
+    """Facts without ids from normalized sales and the stacked resolver."""
+    out = sales.withColumn("date", date_key(F.col("datetime")))
+    sources = {
+        "dim_branch": "branch_id",
+        "dim_customer_type": "customer_type",
+        "dim_gender": "gender",
+        "dim_product_line": "product_line",
+        "dim_payment": "payment",
+    }
+    for name, (key, _) in DIMENSIONS.items():
+        r = resolver.filter(F.col("dimension") == name).select(
+            F.col("key_id").alias(sources[name]), F.col("version").alias(f"_{key}"))
+        out = out.join(r, sources[name]).drop(sources[name]).withColumnRenamed(f"_{key}", key)
+    return out.select("src_seq", *[c for c in FACT_COLUMNS if c != "id"])

@@ -188,7 +188,7 @@ class Warehouse:
             return
         firsts = star.label_firsts(self.store.read_tagged("valid", batch)).persist()
         try:
-            new = star.stack_entries(star.extend_dictionaries(self.dictionaries(), firsts))
+            new = star.new_entries(self.read("dictionaries"), firsts)
             folder = self.store.write("dictionaries", new, tag=batch)
         finally:
             firsts.unpersist()
@@ -215,7 +215,7 @@ class Warehouse:
             # No dictionary entry was added since the last merge, so none can change a dimension.
             self.store.commit(steps=[step])
             return
-        merged = star.stack_dimensions(star.merge_dimensions(self.dimensions(), self.dictionaries(), as_of))
+        merged = star.merge_stacked_dimensions(self.read("dimensions"), self.read("dictionaries"), as_of)
         folder = self.store.write("dimensions", merged, tag=batch)
         self.store.commit(replaces={"dimensions": (folder, merged.schema)}, steps=[step],
                           meta={"dimensions_merged_from": source})
@@ -234,8 +234,8 @@ class Warehouse:
             raise CalendarOrphanError(
                 f"sale src_seq={first['src_seq']} is dated {first['date']}, outside the calendar; no facts loaded"
             )
-        resolvers = star.version_resolvers(self.dimensions(), self.dictionaries())
-        rows = star.fact_rows(sales, resolvers)
+        resolver = star.stacked_resolver(self.read("dimensions"), self.read("dictionaries"))
+        rows = star.stacked_fact_rows(sales, resolver)
         start = self._last_id("facts")
         facts = assign_ids(rows, ["src_seq"], start).select(*star.FACT_COLUMNS, "src_seq")
         folder = self.store.write("facts", facts, tag=batch)
