@@ -1,6 +1,5 @@
 """Physical plans: no Python UDF in the hot path, no cartesian products, pushdown."""
 
-from tillstar.plans import star
 from tillstar.plans.validation import validate_sales
 
 

@@ -55,17 +55,21 @@ def assign_ids(
     start: int = 0,
     id_col: str = "id",
     buckets: int | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = ``start`` + rank of the row by ``order_cols`` (1 first).
 
     The order columns must identify rows uniquely for the ids to be
     deterministic. Nulls sort first. An input proven to hold at most
     ``SMALL_INPUT_ROWS`` rows is numbered with one window in one task;
-    larger inputs use the bucketed plan described above.
+    larger inputs use the bucketed plan described above. ``max_rows`` is a
+    bound the caller has already proven (for example the row count of the
+    batch the input derives from); it saves the check.
     """
     buckets = buckets or _default_buckets(df)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+    small = max_rows is not None and max_rows <= SMALL_INPUT_ROWS
+    if small or df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
         # Bounded by the check above, so one partition is safe.
         return df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
     proxy = _numeric_proxy(df, order_cols[0])

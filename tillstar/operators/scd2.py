@@ -59,6 +59,8 @@ def scd2_merge(
     order_cols: list[str],
     as_of: Column | dt.date,
     group: str | None = None,
+    last_id: int | None = None,
+    max_changes: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` into the dimension ``dim``.
 
@@ -68,7 +70,9 @@ def scd2_merge(
     unknown member). New versions get ids after the largest stored id, in
     change order; with ``group`` (one of the key columns) every group keeps
     its own id sequence, so several dimensions can be merged in one pass.
-    Returns ``(dimension, new_versions)``.
+    ``last_id`` (the largest stored id, when the caller keeps it) and
+    ``max_changes`` (a proven bound on the number of changes) save a scan
+    and a size check. Returns ``(dimension, new_versions)``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -82,7 +86,8 @@ def scd2_merge(
     )
     order = [f"_o_{c}" for c in order_cols] + keys
     if group is None:
-        new = assign_ids(new, order, max_id(dim))
+        start = max_id(dim) if last_id is None else last_id
+        new = assign_ids(new, order, start, max_rows=max_changes)
     else:
         new = assign_group_ids(new, group, order, max_ids(dim, group))
     new = new.select("id", *cols, "start_ts")

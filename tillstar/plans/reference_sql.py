@@ -228,6 +228,165 @@ LOAD_RECONCILIATION_SQL = _over_validated(
 )
 
 
+# Valid rows with their typed values, fitted labels and dense ids.
+_VALID = _over_validated(
+    "SELECT src_seq, src_file, loaded_at, rpad(invoice_id, 11, ' ') AS invoice_id, rpad(branch, 1, ' ') AS branch, "
+    "substr(city, 1, 20) AS city, substr(customer_type, 1, 10) AS customer_type, substr(gender, 1, 10) AS gender, "
+    "substr(product_line, 1, 255) AS product_line, substr(payment, 1, 32) AS payment, "
+    "CAST(unit_price AS DOUBLE) AS unit_price, CAST(quantity AS INTEGER) AS quantity, CAST(rating AS DOUBLE) AS rating, "
+    "make_date(y, mo, dd) AS d, CAST(make_date(y, mo, dd) AS TIMESTAMP) + to_seconds(th * 3600 + tm * 60 + ts) AS dt, "
+    "CAST(row_number() OVER (ORDER BY src_seq) AS BIGINT) AS fact_id "
+    "FROM validated WHERE sql_state IS NULL"
+)
+
+
+def _over_valid(select: str) -> str:
+    return f"WITH valid AS ({_VALID}) {select}"
+
+
+def _entry_ids(name: str, width: int) -> str:
+    return (f"(SELECT substr({name}, 1, {width}) AS v, row_number() OVER (ORDER BY min(src_seq)) AS id "
+            f"FROM validated WHERE sql_state IS NULL GROUP BY 1)")
+
+
+_BRANCH_IDS = ("(SELECT rpad(branch, 1, ' ') AS b, substr(city, 1, 20) AS c, row_number() OVER (ORDER BY min(src_seq)) AS id "
+               "FROM validated WHERE sql_state IS NULL GROUP BY 1, 2)")
+
+# Valid rows with the dictionary id of each label (which is also the dimension
+# version id after one full load).
+_KEYED = _over_validated(
+    "SELECT v.src_seq, v.fact_id, v.invoice_id, v.d, v.dt, v.unit_price, v.quantity, v.rating, v.branch, v.city, "
+    "v.customer_type, v.gender, v.product_line, v.payment, "
+    "CAST(b.id AS BIGINT) AS branch_id, CAST(ct.id AS BIGINT) AS customer_type_id, CAST(g.id AS BIGINT) AS gender_id, "
+    "CAST(pl.id AS BIGINT) AS product_line_id, CAST(pm.id AS BIGINT) AS payment_id "
+    f"FROM ({_VALID.split('WITH validated AS (' + VALIDATED_ROWS_SQL + ') ', 1)[1]}) v "
+    f"JOIN {_BRANCH_IDS} b ON v.branch = b.b AND v.city = b.c "
+    f"JOIN {_entry_ids('customer_type', 10)} ct ON v.customer_type = ct.v "
+    f"JOIN {_entry_ids('gender', 10)} g ON v.gender = g.v "
+    f"JOIN {_entry_ids('product_line', 255)} pl ON v.product_line = pl.v "
+    f"JOIN {_entry_ids('payment', 32)} pm ON v.payment = pm.v"
+)
+
+
+def _over_keyed(select: str) -> str:
+    return f"WITH keyed AS ({_KEYED}) {select}"
+
+
+_MONEY = (
+    "unit_price * quantity AS cogs, unit_price * quantity / 100 * 5 AS tax, "
+    "unit_price * quantity + unit_price * quantity / 100 * 5 AS total, "
+    "CASE WHEN unit_price * quantity + unit_price * quantity / 100 * 5 <> 0 THEN "
+    "((unit_price * quantity + unit_price * quantity / 100 * 5) - unit_price * quantity) / "
+    "(unit_price * quantity + unit_price * quantity / 100 * 5) * 100 END AS gross_margine_percentage, "
+    "unit_price * quantity / 100 * 5 AS gross_income"
+)
+
+PER_ROW_SQL = {
+    # Dense ids of the valid rows in arrival order.
+    "surrogate_keys": _over_valid("SELECT src_seq, fact_id AS id FROM valid"),
+    # Calendar key of each valid sale.
+    "date_key": _over_valid("SELECT src_seq, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key FROM valid"),
+    # Sale date plus time of day.
+    "combine_date_time": _over_valid("SELECT src_seq, dt AS datetime FROM valid"),
+    # Epoch seconds, hour and minute of each sale.
+    "time_parts": _over_valid(
+        "SELECT src_seq, CAST(epoch(dt) AS BIGINT) AS epoch, CAST(hour(dt) AS INTEGER) AS hour, "
+        "CAST(minute(dt) AS INTEGER) AS minute FROM valid"),
+    # Money recomputed from price and quantity.
+    "sales_measures": _over_valid(f"SELECT src_seq, {_MONEY} FROM valid"),
+    # The valid layer after all batches.
+    "layer_append": _over_valid("SELECT src_seq, invoice_id, loaded_at FROM valid"),
+    "layer_replace": _over_valid("SELECT src_seq, invoice_id FROM valid"),
+    # Stream results equal their batch counterparts.
+    "stream_receipt_drops": VALIDATE_SPLIT_SQL,
+    "streaming_weekly_income": REPORT_SQL["gross_income_by_week"],
+    "streaming_reject_monitor": _over_validated(
+        "SELECT CAST(loaded_at AS DATE) AS load_date, sql_state, CAST(count(*) AS BIGINT) AS rows "
+        "FROM validated WHERE sql_state IS NOT NULL GROUP BY 1, 2"),
+    # Facts and the version each sale resolves to (version id equals entry id after one load).
+    "fact_sales": _over_keyed(
+        "SELECT fact_id AS id, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date, dt AS datetime, invoice_id, branch_id, "
+        "customer_type_id, gender_id, product_line_id, payment_id, unit_price, quantity, rating FROM keyed"),
+    "dim_branch_lookup": _over_keyed("SELECT src_seq, branch_id FROM keyed"),
+    "dim_customer_type_lookup": _over_keyed("SELECT src_seq, customer_type_id FROM keyed"),
+    "dim_gender_lookup": _over_keyed("SELECT src_seq, gender_id FROM keyed"),
+    "dim_product_line_lookup": _over_keyed("SELECT src_seq, product_line_id FROM keyed"),
+    "dim_payment_lookup": _over_keyed("SELECT src_seq, payment_id FROM keyed"),
+    "star_join": _over_keyed(
+        "SELECT fact_id AS id, d AS date, branch, city, customer_type, gender, product_line, payment FROM keyed"),
+    "snowflake_join": _over_keyed(
+        "SELECT src_seq, invoice_id, branch, city, customer_type, gender, product_line, payment, dt AS datetime, "
+        "unit_price, quantity, rating FROM keyed"),
+    "nds_sales": _over_keyed(
+        "SELECT src_seq, invoice_id, branch_id, customer_type_id AS customer_type, gender_id AS gender, "
+        "product_line_id AS product_line, payment_id AS payment, dt AS datetime, unit_price, quantity, rating FROM keyed"),
+    "mart_partitioned_sink": _over_keyed("SELECT fact_id AS id, d AS date, CAST(year(d) AS INTEGER) AS year_actual FROM keyed"),
+    "mart_year_partition_refresh": _over_keyed(
+        "SELECT fact_id AS id, invoice_id, d AS date, CAST(year(d) AS INTEGER) AS year_actual FROM keyed"),
+    "incremental_batch_load": _over_keyed(
+        "SELECT fact_id AS id, invoice_id, dt AS datetime, branch, city, product_line, payment, "
+        "CAST(round(unit_price * quantity + unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS total FROM keyed"),
+    "resume_interrupted_load": _over_keyed(
+        "SELECT fact_id AS id, invoice_id, dt AS datetime, branch, city, product_line, payment, "
+        "CAST(round(unit_price * quantity + unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS total FROM keyed"),
+    "mart_type_projection": _over_keyed(
+        "SELECT fact_id AS id, dt AS datetime, CAST(epoch(dt) AS BIGINT) AS epoch, "
+        "CAST(round(unit_price, 2) AS DECIMAL(18,2)) AS unit_price, quantity, "
+        "CAST(round(unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS tax, "
+        "CAST(round(unit_price * quantity + unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS total, "
+        "CAST(round(unit_price * quantity, 2) AS DECIMAL(18,2)) AS cogs, "
+        "CAST(round(CASE WHEN unit_price * quantity <> 0 THEN 5.0 / 105 * 100 END, 10) AS DECIMAL(18,10)) AS gross_margine_percentage, "
+        "CAST(round(unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS gross_income, "
+        "CAST(round(rating, 1) AS DECIMAL(18,1)) AS rating FROM keyed"),
+}
+
+
+def _dimension_sql(label_expr: str, key: str, label: str, branch: bool = False) -> str:
+    cols = "branch, city" if branch else label
+    nulls = "NULL, NULL" if branch else "NULL"
+    return _over_validated(
+        f"SELECT CAST(row_number() OVER (ORDER BY min(src_seq)) AS BIGINT) AS id, "
+        f"CAST(row_number() OVER (ORDER BY min(src_seq)) AS BIGINT) AS {key}, {label_expr}, "
+        "(SELECT CAST(max(loaded_at) AS DATE) FROM raw_receipts) AS start_ts, DATE '2999-01-01' AS end_ts, "
+        "TRUE AS is_current FROM validated WHERE sql_state IS NULL GROUP BY " + cols +
+        f" UNION ALL SELECT 0, NULL, {nulls}, NULL, NULL, NULL"
+    )
+
+
+# Each dimension after one full load: one open version per dictionary entry,
+# starting on the day the last file arrived, plus the unknown member.
+DIMENSION_SQL = {
+    "scd2_branch": _dimension_sql("rpad(branch, 1, ' ') AS branch, substr(city, 1, 20) AS city", "branch_id", "", True),
+    "scd2_customer_type": _dimension_sql("substr(customer_type, 1, 10) AS customer_type", "customer_type_id", "customer_type"),
+    "scd2_gender": _dimension_sql("substr(gender, 1, 10) AS gender", "gender_id", "gender"),
+    "scd2_product_line": _dimension_sql("substr(product_line, 1, 255) AS product_line", "product_line_id", "product_line"),
+    "scd2_payment": _dimension_sql("substr(payment, 1, 32) AS payment", "payment_id", "payment"),
+}
+
+# Orphans: valid sales outside the calendar, raw rows of unannounced files.
+FOREIGN_KEY_CHECK_SQL = _over_validated(
+    "SELECT 'calendar' AS relationship, src_seq FROM validated WHERE sql_state IS NULL "
+    "AND make_date(y, mo, dd) NOT BETWEEN DATE '2019-01-01' AND DATE '2068-12-31' "
+    "UNION ALL SELECT 'manifest', r.src_seq FROM raw_receipts r "
+    "WHERE NOT EXISTS (SELECT 1 FROM drop_manifest m WHERE m.src_file = r.src_file)"
+)
+
+# Rows rejected as repeated ids, with the kept row and whether all 17 fields are equal.
+DUPLICATE_AUDIT_SQL = _over_validated(
+    "SELECT e.src_seq, k.src_seq AS kept_src_seq, "
+    + " AND ".join(f"(e.{c} IS NOT DISTINCT FROM k.{c})" for c in _ALL) + " AS same_content, "
+    "CAST(CAST(e.loaded_at AS DATE) - CAST(k.loaded_at AS DATE) AS INTEGER) AS loaded_gap_days "
+    "FROM validated e JOIN validated k ON k.sql_state IS NULL AND k.fitted_id = e.fitted_id "
+    "WHERE e.sql_state = '23505'"
+)
+
+# Earliest otherwise valid row per fitted id is kept.
+UNIQUE_FIRST_WINS_SQL = _over_validated(
+    "SELECT src_seq, fitted_id AS invoice_id, rn = 1 AS kept FROM validated "
+    "WHERE cast_state IS NULL AND null_state IS NULL"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -245,4 +404,9 @@ def oracle_queries() -> dict[str, str]:
         "branch_version_as_of": BRANCH_VERSION_AS_OF_SQL,
         "resent_file_detection": RESENT_FILES_SQL,
         "load_reconciliation": LOAD_RECONCILIATION_SQL,
+        **PER_ROW_SQL,
+        **DIMENSION_SQL,
+        "foreign_key_check": FOREIGN_KEY_CHECK_SQL,
+        "duplicate_invoice_audit": DUPLICATE_AUDIT_SQL,
+        "unique_first_wins": UNIQUE_FIRST_WINS_SQL,
     }

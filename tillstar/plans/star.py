@@ -18,8 +18,8 @@ from tillstar.functions.calendar import (
     DAY_ATTRIBUTES, combine_date_time, date_key, epoch_seconds, from_epoch_seconds,
 )
 from tillstar.functions.money import MART_DECIMALS, sales_measures, to_decimal
-from tillstar.operators.keys import assign_group_ids, assign_ids, get_or_create, max_ids, null_safe_match
-from tillstar.operators.scd2 import resolve_versions, scd2_merge
+from tillstar.operators.keys import assign_group_ids, assign_ids, max_ids, null_safe_match
+from tillstar.operators.scd2 import scd2_merge
 
 # Label dictionaries keyed by a single label column.
 LABEL_DICTIONARIES = ["customer_type", "gender", "product_line", "payment"]
@@ -73,31 +73,6 @@ def label_firsts(valid: DataFrame) -> DataFrame:
     return stacked.groupBy("kind", "branch", "label").agg(F.min("src_seq").alias("first_seq"))
 
 
-def extend_dictionaries(
-    dictionaries: dict[str, DataFrame], firsts: DataFrame
-) -> dict[str, DataFrame]:
-    """New entries of the six dictionaries for a batch, given its label firsts.
-
-    Cities are created through the branch pairs that carry them. Returns the
-    new entries per dictionary (possibly empty).
-    """
-    new: dict[str, DataFrame] = {}
-    pairs = firsts.filter(F.col("kind") == "branch").select(
-        "branch", F.col("label").alias("city"), "first_seq"
-    )
-    cities = pairs.groupBy("city").agg(F.min("first_seq").alias("first_seq"))
-    city_dict, new["city"] = get_or_create(dictionaries["city"], cities, ["city"], "first_seq")
-    with_ids = pairs.join(city_dict.select(F.col("id").alias("city_id"), "city"), "city")
-    _, new["branch"] = get_or_create(
-        dictionaries["branch"], with_ids.select("branch", "city_id", "first_seq"),
-        ["branch", "city_id"], "first_seq",
-    )
-    for name in LABEL_DICTIONARIES:
-        batch = firsts.filter(F.col("kind") == name).select(F.col("label").alias(name), "first_seq")
-        _, new[name] = get_or_create(dictionaries[name], batch, [name], "first_seq")
-    return new
-
-
 def branch_labels(branch: DataFrame, city: DataFrame) -> DataFrame:
     """Branch entries with their city label: ``(id, branch, city)``."""
     c = city.select(F.col("id").alias("city_id"), "city")
@@ -145,45 +120,6 @@ def dimension_changes(dictionaries: dict[str, DataFrame]) -> dict[str, DataFrame
     return changes
 
 
-def merge_dimensions(
-    dims: dict[str, DataFrame], dictionaries: dict[str, DataFrame], as_of: dt.date
-) -> dict[str, DataFrame]:
-    """Merge every dictionary entry into its type-2 dimension at ``as_of``."""
-    changes = dimension_changes(dictionaries)
-    merged = {}
-    for name, (key, attrs) in DIMENSIONS.items():
-        merged[name], _ = scd2_merge(dims[name], changes[name], key, attrs, [key], as_of)
-    return merged
-
-
-def version_resolvers(dims: dict[str, DataFrame], dictionaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per dimension: dictionary entry id -> id of the version holding its current labels."""
-    changes = dimension_changes(dictionaries)
-    return {
-        name: resolve_versions(changes[name], dims[name], key, attrs, "_version")
-        for name, (key, attrs) in DIMENSIONS.items()
-    }
-
-
-# Facts ----------------------------------------------------------------------
-
-
-def fact_rows(sales: DataFrame, resolvers: dict[str, DataFrame]) -> DataFrame:
-    """Facts without ids: date key, five version keys and the measures' inputs."""
-    out = sales.withColumn("date", date_key(F.col("datetime")))
-    sources = {
-        "dim_branch": "branch_id",
-        "dim_customer_type": "customer_type",
-        "dim_gender": "gender",
-        "dim_product_line": "product_line",
-        "dim_payment": "payment",
-    }
-    for name, (key, _) in DIMENSIONS.items():
-        r = resolvers[name].select(F.col(key).alias(sources[name]), F.col("_version").alias(f"_{key}"))
-        out = out.join(r, sources[name]).drop(sources[name]).withColumnRenamed(f"_{key}", key)
-    return out.select("src_seq", *[c for c in FACT_COLUMNS if c != "id"])
-
-
 # Star, wide view and mart ----------------------------------------------------
 
 
@@ -240,8 +176,8 @@ def mart_projection(wide: DataFrame) -> DataFrame:
 
 
 # Storage shapes ---------------------------------------------------------------
-# All dictionaries are stored as one table partitioned by ``kind``, and all
-# dimensions as one table partitioned by ``dimension``, so that a load step
+# All dictionaries are stored as one table with a ``kind`` column, and all
+# dimensions as one table with a ``dimension`` column, so that a load step
 # writes once instead of once per dictionary or dimension.
 
 ENTRY_COLUMNS = ["kind", "id", "label", "branch", "city_id"]

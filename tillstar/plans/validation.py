@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import parsing
 from tillstar.functions.text import fit_char
 from tillstar.operators.keys import assign_ids
 from tillstar.operators.quality import Field, annotate, mark_first_wins, validate
@@ -108,10 +107,3 @@ def error_rows(validated: DataFrame, start_id: int = 0) -> DataFrame:
 def fitted_key(c):
     """The stored form of an invoice id."""
     return fit_char(c, 11)
-
-
-__all__ = [
-    "SALES_FIELDS", "FIELD_NAMES", "RAW_COLUMNS", "typed_cast", "bounded_strings",
-    "not_null_check", "unique_first_wins", "validate_sales", "valid_rows", "error_rows",
-    "parsing",
-]
