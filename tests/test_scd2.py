@@ -97,3 +97,18 @@ def test_dictionary_dimension_versions_and_as_of(spark):
     assert rows[3]["is_current"] and rows[2]["is_current"]
     on_day = {r["id"] for r in versions_as_of(dim, dt.date(2024, 1, 15)).collect()}
     assert on_day == {1, 2}
+
+
+def test_linking_a_hot_key_in_ranges_matches_one_window(spark, monkeypatch):
+    from tillstar.operators import keys as keys_module
+    from tillstar.operators import scd2 as scd2_module
+
+    # One key holds most versions; made-up rows for the test.
+    rows = [(i, 1 if i % 10 else 2 + i % 3, dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(1, 400)]
+    chain = spark.createDataFrame(rows, "id long, k long, start_ts date")
+    expected = sorted(tuple(r) for r in scd2_module.link_versions(chain, ["k"]).collect())
+    monkeypatch.setattr(scd2_module, "SMALL_INPUT_ROWS", 0)
+    monkeypatch.setattr(keys_module, "_default_buckets", lambda df: 7)
+    got = sorted(tuple(r) for r in scd2_module.link_versions(chain, ["k"]).collect())
+    assert got == expected
+    assert sum(1 for r in got if r[4]) == 4

@@ -53,3 +53,23 @@ def test_key_checks(spark, small_dir, duck, full_wh):
     child = spark.createDataFrame([(1, 5), (2, None), (3, 9)], "src_seq long, ref long")
     parent = spark.createDataFrame([(5,)], "id long")
     assert [r["src_seq"] for r in orphans(child, parent, ["ref"], ["id"]).collect()] == [3]
+
+
+def test_supplied_tax_audit_and_late_sales(spark):
+    from tillstar.plans.stage_jobs import late_sales, supplied_tax_audit
+    import datetime as dt
+
+    # Made-up valid rows: sender a computes 5%, sender b 7%, one file unannounced.
+    valid = spark.createDataFrame(
+        [("f1", 10.0, 2, 1.0, dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)),
+         ("f2", 10.0, 2, 1.4, dt.date(2023, 11, 1), dt.datetime(2024, 1, 2)),
+         ("f3", 10.0, 0, 0.0, dt.date(2024, 1, 2), dt.datetime(2024, 1, 2))],
+        "src_file string, unit_price double, quantity int, tax double, date date, loaded_at timestamp_ntz",
+    )
+    manifest = spark.createDataFrame([("f1", "a"), ("f2", "b")], "src_file string, sender string")
+    got = {r["sender"]: (r["rows"], r["rows_off"], r["implied_rate"]) for r in supplied_tax_audit(valid, manifest).collect()}
+    assert got["a"][:2] == (1, 0) and abs(got["a"][2] - 5) < 1e-9
+    assert got["b"][:2] == (1, 1) and abs(got["b"][2] - 7) < 1e-9
+    assert got["unannounced"] == (1, 0, None)
+    late = {r["src_file"]: (r["sales"], r["late_sales"]) for r in late_sales(valid).collect()}
+    assert late == {"f1": (1, 0), "f2": (1, 1), "f3": (1, 0)}

@@ -39,6 +39,24 @@ def _numeric_proxy(df: DataFrame, name: str) -> Column | None:
     return None
 
 
+def id_ranges(df: DataFrame, col: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the approximate-quantile range of numeric ``col`` (0 .. buckets-1).
+
+    Ranges follow the order of ``col``, so rows of one range are contiguous
+    in that order; the cut points come from one ``approxQuantile`` pass and
+    are fixed in the plan, so a retried task lands rows in the same range.
+    """
+    buckets = buckets or _default_buckets(df)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(col, probs, 1.0 / (10 * buckets)) if buckets > 1 else []
+    splits = [float("-inf")] + sorted({c for c in cuts if c not in (float("-inf"), float("inf"))}) + [float("inf")]
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
+    tmp = f"{out}_value"
+    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    return bucketizer.transform(df.withColumn(tmp, F.col(col).cast("double"))).drop(tmp)
+
+
 def _default_buckets(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(conf))

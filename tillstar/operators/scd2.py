@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import OPEN_END
-from tillstar.operators.keys import assign_group_ids, assign_ids, max_id, max_ids, null_safe_match
+from tillstar.operators.keys import (
+    SMALL_INPUT_ROWS, assign_group_ids, assign_ids, id_ranges, max_id, max_ids, null_safe_match,
+)
 
 
 def empty_dimension(spark: SparkSession, key: str, attrs: list[str]) -> DataFrame:
@@ -97,13 +99,47 @@ def scd2_merge(
     open_versions = dim.filter(is_open)
     settled = dim.filter(~is_open).unionByName(open_versions.join(touched, keys, "left_anti"))
     chain = open_versions.join(touched, keys, "left_semi").select("id", *cols, "start_ts").unionByName(new)
-    by_key = Window.partitionBy(*keys).orderBy("id")
-    chain = chain.select(
-        "id", *cols, "start_ts",
-        F.coalesce(F.lead("start_ts").over(by_key), F.lit(OPEN_END)).alias("end_ts"),
-        F.lead("id").over(by_key).isNull().alias("is_current"),
+    bound = None if max_changes is None else 2 * max_changes
+    return settled.unionByName(link_versions(chain, keys, bound)).select(*dim.columns), new
+
+
+def link_versions(chain: DataFrame, keys: list[str], max_rows: int | None = None) -> DataFrame:
+    """Set ``end_ts`` and ``is_current`` along each key's versions in id order.
+
+    A version ends where the key's next version starts; the last one is open
+    until 2999-01-01 and current. A bounded input (at most
+    ``SMALL_INPUT_ROWS`` rows, proven by ``max_rows`` or checked) uses one
+    window per key. A larger one is split into id ranges so that a key with
+    a huge number of versions is spread over many tasks: versions are linked
+    within their (key, range), and the last version of a range is linked to
+    the first version of the key's next non-empty range through a table with
+    at most one row per (key, range).
+    """
+    small = max_rows is not None and max_rows <= SMALL_INPUT_ROWS
+    if small or chain.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
+        by_key = Window.partitionBy(*keys).orderBy("id")
+        return chain.select(
+            "*",
+            F.coalesce(F.lead("start_ts").over(by_key), F.lit(OPEN_END)).alias("end_ts"),
+            F.lead("id").over(by_key).isNull().alias("is_current"),
+        )
+    ranged = id_ranges(chain, "id", "_range")
+    in_range = Window.partitionBy(*keys, "_range").orderBy("id")
+    linked = ranged.select(
+        "*", F.lead("start_ts").over(in_range).alias("_next_start"), F.lead("id").over(in_range).alias("_next_id"))
+    heads = ranged.groupBy(*keys, "_range").agg(F.min(F.struct("id", "start_ts")).alias("_head"))
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    after = heads.select(
+        *keys, "_range",
+        F.lead("_head.start_ts").over(by_range).alias("_after_start"),
+        F.lead("_head.id").over(by_range).alias("_after_id"),
+    )
+    out = linked.join(after, [*keys, "_range"], "left")
+    return out.select(
+        *chain.columns,
+        F.coalesce("_next_start", "_after_start", F.lit(OPEN_END)).alias("end_ts"),
+        (F.col("_next_id").isNull() & F.col("_after_id").isNull()).alias("is_current"),
     )
-    return settled.unionByName(chain).select(*dim.columns), new
 
 
 def resolve_versions(entries: DataFrame, dim: DataFrame, key: str, attrs: list[str], out: str) -> DataFrame:

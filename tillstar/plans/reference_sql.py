@@ -341,26 +341,27 @@ PER_ROW_SQL = {
 }
 
 
-def _dimension_sql(label_expr: str, key: str, label: str, branch: bool = False) -> str:
-    cols = "branch, city" if branch else label
-    nulls = "NULL, NULL" if branch else "NULL"
+def _dimension_sql(exprs: dict[str, str], key: str) -> str:
+    selected = ", ".join(f"{e} AS {name}" for name, e in exprs.items())
+    grouped = ", ".join(exprs.values())
+    nulls = ", ".join("NULL" for _ in exprs)
     return _over_validated(
         f"SELECT CAST(row_number() OVER (ORDER BY min(src_seq)) AS BIGINT) AS id, "
-        f"CAST(row_number() OVER (ORDER BY min(src_seq)) AS BIGINT) AS {key}, {label_expr}, "
+        f"CAST(row_number() OVER (ORDER BY min(src_seq)) AS BIGINT) AS {key}, {selected}, "
         "(SELECT CAST(max(loaded_at) AS DATE) FROM raw_receipts) AS start_ts, DATE '2999-01-01' AS end_ts, "
-        "TRUE AS is_current FROM validated WHERE sql_state IS NULL GROUP BY " + cols +
-        f" UNION ALL SELECT 0, NULL, {nulls}, NULL, NULL, NULL"
+        f"TRUE AS is_current FROM validated WHERE sql_state IS NULL GROUP BY {grouped} "
+        f"UNION ALL SELECT 0, NULL, {nulls}, NULL, NULL, NULL"
     )
 
 
 # Each dimension after one full load: one open version per dictionary entry,
 # starting on the day the last file arrived, plus the unknown member.
 DIMENSION_SQL = {
-    "scd2_branch": _dimension_sql("rpad(branch, 1, ' ') AS branch, substr(city, 1, 20) AS city", "branch_id", "", True),
-    "scd2_customer_type": _dimension_sql("substr(customer_type, 1, 10) AS customer_type", "customer_type_id", "customer_type"),
-    "scd2_gender": _dimension_sql("substr(gender, 1, 10) AS gender", "gender_id", "gender"),
-    "scd2_product_line": _dimension_sql("substr(product_line, 1, 255) AS product_line", "product_line_id", "product_line"),
-    "scd2_payment": _dimension_sql("substr(payment, 1, 32) AS payment", "payment_id", "payment"),
+    "scd2_branch": _dimension_sql({"branch": "rpad(branch, 1, ' ')", "city": "substr(city, 1, 20)"}, "branch_id"),
+    "scd2_customer_type": _dimension_sql({"customer_type": "substr(customer_type, 1, 10)"}, "customer_type_id"),
+    "scd2_gender": _dimension_sql({"gender": "substr(gender, 1, 10)"}, "gender_id"),
+    "scd2_product_line": _dimension_sql({"product_line": "substr(product_line, 1, 255)"}, "product_line_id"),
+    "scd2_payment": _dimension_sql({"payment": "substr(payment, 1, 32)"}, "payment_id"),
 }
 
 # Orphans: valid sales outside the calendar, raw rows of unannounced files.

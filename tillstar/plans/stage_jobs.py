@@ -198,3 +198,48 @@ def resent_files(raw: DataFrame) -> DataFrame:
 def run_resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files that repeat an earlier file's content."""
     return resent_files(raw_receipts(spark, data_dir))
+
+
+def supplied_tax_audit(valid: DataFrame, manifest: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per sender: valid rows whose supplied tax differs from the recomputed 5%, and the implied rate.
+
+    The warehouse ignores supplied money; this report shows which senders
+    compute it differently. ``implied_rate`` is the median of supplied tax
+    over price times quantity, in percent, over rows with a non-zero cost.
+    A file without a manifest row is reported under the sender ``unannounced``.
+    """
+    from tillstar.functions.money import sales_measures
+
+    m = manifest.select("src_file", "sender")
+    rows = valid.join(m, "src_file", "left").select(
+        F.coalesce(F.col("sender"), F.lit("unannounced")).alias("sender"),
+        "tax", sales_measures(F.col("unit_price"), F.col("quantity"))["tax"].alias("expected"),
+        (F.col("unit_price") * F.col("quantity")).alias("cost"),
+    )
+    return rows.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.abs(F.col("tax") - F.col("expected")) > tolerance, 1)).alias("rows_off"),
+        F.percentile_approx(F.when(F.col("cost") != 0, F.col("tax") / F.col("cost") * 100), 0.5).alias("implied_rate"),
+    )
+
+
+def run_supplied_tax_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders whose supplied tax differs from the recomputed tax."""
+    wh = full_warehouse(spark, data_dir)
+    return supplied_tax_audit(wh.read("valid"), read_table(spark, data_dir, "drop_manifest"))
+
+
+def late_sales(valid: DataFrame, days: int = 30) -> DataFrame:
+    """Per delivered file: valid sales, and those dated more than ``days`` before the file arrived."""
+    age = F.datediff(F.col("loaded_at").cast("date"), F.col("date"))
+    return valid.groupBy("src_file").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count(F.when(age > days, 1)).alias("late_sales"),
+        F.max(age).alias("oldest_days"),
+    )
+
+
+def run_late_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that arrive long after their sale date, per delivered file."""
+    return late_sales(full_warehouse(spark, data_dir).read("valid"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import CALENDAR_END, CALENDAR_START, build_calendar
+from tillstar.functions.text import fit_char
 from tillstar.operators.keys import assign_ids, max_id
 from tillstar.operators.quality import orphans
 from tillstar.operators.scd2 import empty_dimension
@@ -163,7 +164,7 @@ class Warehouse:
         raw = self.store.read_tagged("raw", batch)
         stored_ids = None
         if self.store.has("valid"):
-            batch_ids = raw.select(F.rpad("invoice_id", 11, " ").alias("invoice_id")).distinct()
+            batch_ids = raw.select(fit_char(F.col("invoice_id"), 11).alias("invoice_id")).distinct()
             # Only stored ids that this batch repeats matter; the semi join
             # lets the optimizer broadcast a small batch's ids.
             stored_ids = self.read("valid").select("invoice_id").join(batch_ids, "invoice_id", "left_semi")
