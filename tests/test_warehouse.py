@@ -89,3 +89,12 @@ def test_sale_outside_calendar_stops_the_fact_load(spark, small_dir):
         wh.load_batch(bad, "b1", dt.date(2024, 1, 1))
     assert not wh.store.has("facts") and not wh.store.has("mart")
     assert wh.store.done("b1:dimensions")
+
+
+def test_empty_delivery_gives_empty_facts_and_unknown_members(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_receipts.parquet").limit(0)
+    wh = Warehouse(spark, scratch_root(spark, "test-empty"))
+    wh.load_batch(raw, "empty", dt.date(2024, 1, 1), publish="full")
+    assert wh.read("facts").count() == 0 and wh.mart().count() == 0
+    for name in star.DIMENSIONS:
+        assert [r["id"] for r in wh.table(name).collect()] == [0]

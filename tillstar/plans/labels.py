@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fold_label
-from tillstar.operators.scd2 import scd2_merge
+from tillstar.operators.scd2 import empty_dimension, scd2_merge
 from tillstar.plans import star
 from tillstar.plans.built import full_warehouse
 from tillstar.sources.layers import LayerStore, scratch_root
@@ -121,10 +121,22 @@ def reload_with_edits(spark: SparkSession, dictionaries: dict[str, DataFrame], d
     return store
 
 
+def starting_dimensions(spark: SparkSession, entries: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """The dimensions a full load with load date ``as_of`` builds from these dictionary entries."""
+    empty = star.stack_dimensions(
+        {name: empty_dimension(spark, key, attrs) for name, (key, attrs) in star.DIMENSIONS.items()})
+    return star.unstack_dimensions(star.merge_stacked_dimensions(empty, entries, as_of))
+
+
 def run_label_edit_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dimension version after applying label edits one at a time."""
-    wh = full_warehouse(spark, data_dir, as_of=RELOAD_START)
-    store = reload_with_edits(spark, wh.dictionaries(), wh.dimensions(), read_table(spark, data_dir, "label_edits"),
+    """Every dimension version after applying label edits one at a time.
+
+    The start is the state of a full load dated 2023-01-01: the dictionaries
+    of the full load, with every entry's first version starting that day.
+    """
+    wh = full_warehouse(spark, data_dir)
+    dims = starting_dimensions(spark, wh.read("dictionaries"), RELOAD_START)
+    store = reload_with_edits(spark, wh.dictionaries(), dims, read_table(spark, data_dir, "label_edits"),
                               scratch_root(spark, "labels"))
     parts = []
     for name, (key, attrs) in star.DIMENSIONS.items():

@@ -388,6 +388,48 @@ UNIQUE_FIRST_WINS_SQL = _over_validated(
 )
 
 
+_CALENDAR = (
+    "CAST(day(d) AS VARCHAR) || CASE WHEN day(d) % 100 BETWEEN 11 AND 13 THEN 'th' WHEN day(d) % 10 = 1 THEN 'st' "
+    "WHEN day(d) % 10 = 2 THEN 'nd' WHEN day(d) % 10 = 3 THEN 'rd' ELSE 'th' END AS day_suffix, "
+    "dayname(d) AS day_name, CAST(isodow(d) AS INTEGER) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_month, "
+    "CAST(d - CAST(date_trunc('quarter', d) AS DATE) + 1 AS INTEGER) AS day_of_quarter, "
+    "CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST((day(d) - 1) // 7 + 1 AS INTEGER) AS week_of_month, "
+    "CAST(week(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month_actual, "
+    "monthname(d) AS month_name, strftime(d, '%b') AS month_name_short, CAST(quarter(d) AS INTEGER) AS quarter_actual, "
+    "['First', 'Second', 'Third', 'Fourth'][quarter(d)] AS quarter_name, CAST(year(d) AS INTEGER) AS year_actual, "
+    "CAST(date_trunc('week', d) AS DATE) AS first_day_of_week, CAST(date_trunc('week', d) AS DATE) + 6 AS last_day_of_week, "
+    "CAST(date_trunc('month', d) AS DATE) AS first_day_of_month, last_day(d) AS last_day_of_month, "
+    "CAST(date_trunc('quarter', d) AS DATE) AS first_day_of_quarter, "
+    "last_day(CAST(date_trunc('quarter', d) AS DATE) + INTERVAL 2 MONTH) AS last_day_of_quarter, "
+    "CAST(date_trunc('year', d) AS DATE) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year, "
+    "strftime(d, '%m%Y') AS mmyyyy, strftime(d, '%m%d%Y') AS mmddyyyy, isodow(d) >= 6 AS weekend"
+)
+
+# The 46-column wide view: time parts, calendar attributes, labels, recomputed money.
+FACT_SALES_WIDE_SQL = _over_keyed(
+    "SELECT fact_id AS id, invoice_id, d AS date, CAST(epoch(dt) AS BIGINT) AS datetime, CAST(epoch(dt) AS BIGINT) AS epoch, "
+    "CAST(hour(dt) AS INTEGER) AS hour, CAST(minute(dt) AS INTEGER) AS minute, " + _CALENDAR + ", "
+    "branch, city, customer_type, gender, product_line, payment, unit_price, quantity, "
+    "unit_price * quantity / 100 * 5 AS tax, unit_price * quantity + unit_price * quantity / 100 * 5 AS total, "
+    "unit_price * quantity AS cogs, CASE WHEN unit_price * quantity <> 0 THEN 5.0 / 105 * 100 END AS gross_margine_percentage, "
+    "unit_price * quantity / 100 * 5 AS gross_income, rating FROM keyed"
+)
+
+# The published mart: the wide view in mart types.
+FULL_REFRESH_MART_SQL = _over_keyed(
+    "SELECT fact_id AS id, invoice_id, d AS date, dt AS datetime, CAST(epoch(dt) AS BIGINT) AS epoch, "
+    "CAST(hour(dt) AS INTEGER) AS hour, CAST(minute(dt) AS INTEGER) AS minute, " + _CALENDAR + ", "
+    "branch, city, customer_type, gender, product_line, payment, "
+    "CAST(round(unit_price, 2) AS DECIMAL(18,2)) AS unit_price, quantity, "
+    "CAST(round(unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS tax, "
+    "CAST(round(unit_price * quantity + unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS total, "
+    "CAST(round(unit_price * quantity, 2) AS DECIMAL(18,2)) AS cogs, "
+    "CAST(round(CASE WHEN unit_price * quantity <> 0 THEN 5.0 / 105 * 100 END, 10) AS DECIMAL(18,10)) AS gross_margine_percentage, "
+    "CAST(round(unit_price * quantity / 100 * 5, 4) AS DECIMAL(18,4)) AS gross_income, "
+    "CAST(round(rating, 1) AS DECIMAL(18,1)) AS rating FROM keyed"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -410,4 +452,6 @@ def oracle_queries() -> dict[str, str]:
         "foreign_key_check": FOREIGN_KEY_CHECK_SQL,
         "duplicate_invoice_audit": DUPLICATE_AUDIT_SQL,
         "unique_first_wins": UNIQUE_FIRST_WINS_SQL,
+        "fact_sales_wide": FACT_SALES_WIDE_SQL,
+        "full_refresh_load": FULL_REFRESH_MART_SQL,
     }

@@ -235,11 +235,16 @@ class Warehouse:
             raise CalendarOrphanError(
                 f"sale src_seq={first['src_seq']} is dated {first['date']}, outside the calendar; no facts loaded"
             )
-        resolver = star.stacked_resolver(self.read("dimensions"), self.read("dictionaries"))
-        rows = star.stacked_fact_rows(sales, resolver)
-        start = self._last_id("facts")
-        facts = assign_ids(rows, ["src_seq"], start).select(*star.FACT_COLUMNS, "src_seq")
-        folder = self.store.write("facts", facts, tag=batch)
+        # One row per dictionary entry; cached because each of the five
+        # dimension joins reads it.
+        resolver = star.stacked_resolver(self.read("dimensions"), self.read("dictionaries")).persist()
+        try:
+            rows = star.stacked_fact_rows(sales, resolver)
+            start = self._last_id("facts")
+            facts = assign_ids(rows, ["src_seq"], start).select(*star.FACT_COLUMNS, "src_seq")
+            folder = self.store.write("facts", facts, tag=batch)
+        finally:
+            resolver.unpersist()
         self.store.commit(appends={"facts": (folder, facts.schema)}, steps=[step],
                           meta={"last_id:facts": start + self._rows_in(folder)})
 
