@@ -194,10 +194,11 @@ def _scd2_feed_sql(table: str, key: str, attrs: list[str], order: list[str], day
 
 
 # Store dimension built from the whole change feed.
-SCD2_BRANCH_FEED_SQL = _scd2_feed_sql("branch_feed", "store_id", ["branch", "city"], ["changed_at", "feed_offset"], "changed_at")
+SCD2_BRANCH_FEED_SQL = _scd2_feed_sql(
+    "branch_feed", "store_id", ["branch", "city"], ["changed_at NULLS FIRST", "feed_offset NULLS FIRST"], "changed_at")
 # User event-type dimension built from the event table.
 SCD2_EVENTS_FEED_SQL = _scd2_feed_sql(
-    "events", "user_id", ["event_type"], ["ts", "event_id", "event_type NULLS FIRST"], "ts")
+    "events", "user_id", ["event_type"], ["ts NULLS FIRST", "event_id NULLS FIRST", "event_type NULLS FIRST"], "ts")
 BRANCH_FEED_CURRENT_SQL = (
     f"SELECT store_id, id, branch, city, start_ts FROM ({SCD2_BRANCH_FEED_SQL}) WHERE is_current AND id <> 0"
 )
