@@ -1 +1 @@
-"""functions."""
+"""Column expressions: parsing, fitting and folding text, calendar attributes, money."""

@@ -1 +1 @@
-"""sources."""
+"""Inputs and stored outputs: tables, delivered CSV files, committed layers, the mart, JDBC."""
