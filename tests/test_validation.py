@@ -85,3 +85,14 @@ def test_matches_reference_sql(spark, small_dir, duck):
     assert rows(v.not_null_check(raw)) == duck_rows(duck, NOT_NULL_CHECK_SQL)
     total = raw.count()
     assert validated.filter("outcome = 'valid'").count() + validated.filter("outcome = 'error'").count() == total
+
+
+def test_hot_invoice_id_keeps_only_its_earliest_row(spark):
+    # Made-up rows: a third of them repeat one invoice id.
+    changes = [{"invoice_id": "999-99-9999" if i % 3 == 0 else f"{i:03d}-00-0000"[:11]} for i in range(900)]
+    raw = raw_frame(spark, changes).repartition(7)
+    got = outcomes(v.validate_sales(raw))
+    hot = sorted(seq for seq, c in enumerate(changes, start=1) if c["invoice_id"] == "999-99-9999")
+    assert got[hot[0]] is None
+    assert all(got[s] == "23505" for s in hot[1:])
+    assert sum(1 for s in got.values() if s is None) == 601
