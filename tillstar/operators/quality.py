@@ -152,8 +152,28 @@ def validate(
     ``hint`` and ``context``. The key is compared after fitting, so a long
     key clashes with the key it starts with.
     """
+    return finish_validation(annotate_for_validation(raw, fields, key, keep), key, order_col, stored_keys, relation)
+
+
+def annotate_for_validation(raw: DataFrame, fields: list[Field], key: str, keep: list[str]) -> DataFrame:
+    """The parsed and fitted rows that :func:`finish_validation` takes.
+
+    The parse is the costly part and its result is read twice (to find the
+    first row per key and to mark every row), so a caller validating large
+    data can persist this frame before finishing.
+    """
     raw_key = f"raw_{key}"
-    annotated = annotate(raw.withColumn(raw_key, F.col(key)), fields, keep + [raw_key])
+    return annotate(raw.withColumn(raw_key, F.col(key)), fields, keep + [raw_key])
+
+
+def finish_validation(
+    annotated: DataFrame,
+    key: str,
+    order_col: str,
+    stored_keys: DataFrame | None = None,
+    relation: str = "valid_sales",
+) -> DataFrame:
+    """Outcomes and diagnostics for rows from :func:`annotate_for_validation`."""
     is_candidate = F.col("cast_state").isNull() & F.col("null_column").isNull()
     marked = mark_first_wins(
         annotated.filter(is_candidate).select(order_col, key),

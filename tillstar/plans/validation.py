@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import fit_char
 from tillstar.operators.keys import assign_ids
-from tillstar.operators.quality import Field, annotate, mark_first_wins, validate
+from tillstar.operators.quality import (
+    Field, annotate, annotate_for_validation, finish_validation, mark_first_wins, validate,
+)
 
 # The 17 delivered fields, in file order, with their stored types.
 SALES_FIELDS = [
@@ -88,6 +90,16 @@ def validate_sales(raw: DataFrame, stored_ids: DataFrame | None = None) -> DataF
     return validate(raw, SALES_FIELDS, KEY, ORDER, LINEAGE, stored_ids)
 
 
+def parse_sales(raw: DataFrame) -> DataFrame:
+    """The parsed and fitted raw rows, the costly first half of :func:`validate_sales`."""
+    return annotate_for_validation(raw, SALES_FIELDS, KEY, LINEAGE)
+
+
+def finish_sales(parsed: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """The second half of :func:`validate_sales`, over rows from :func:`parse_sales`."""
+    return finish_validation(parsed, KEY, ORDER, stored_ids)
+
+
 def valid_rows(validated: DataFrame) -> DataFrame:
     """The valid table: src_seq, loaded_at, src_file and the 17 typed columns."""
     return validated.filter(F.col("outcome") == "valid").select(

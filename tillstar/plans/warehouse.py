@@ -32,7 +32,7 @@ from tillstar.operators.keys import assign_ids, max_id
 from tillstar.operators.quality import orphans
 from tillstar.operators.scd2 import empty_dimension
 from tillstar.plans import star
-from tillstar.plans.validation import RAW_COLUMNS, error_rows, valid_rows, validate_sales
+from tillstar.plans.validation import RAW_COLUMNS, error_rows, finish_sales, parse_sales, valid_rows
 from tillstar.sources.layers import LayerStore
 
 def _dictionary_schema(name: str) -> T.StructType:
@@ -168,7 +168,10 @@ class Warehouse:
             # Only stored ids that this batch repeats matter; the semi join
             # lets the optimizer broadcast a small batch's ids.
             stored_ids = self.read("valid").select("invoice_id").join(batch_ids, "invoice_id", "left_semi")
-        validated = validate_sales(raw, stored_ids).persist(StorageLevel.MEMORY_AND_DISK)
+        # The parse is read twice (first row per id, then every row), so it is
+        # kept; so is the result, which feeds the valid and the error table.
+        parsed = parse_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        validated = finish_sales(parsed, stored_ids).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = valid_rows(validated)
             valid_folder = self.store.write("valid", valid, tag=batch)
@@ -177,6 +180,7 @@ class Warehouse:
             error_folder = self.store.write("errors", errors, tag=batch)
         finally:
             validated.unpersist()
+            parsed.unpersist()
         self.store.commit(
             appends={"valid": (valid_folder, valid.schema), "errors": (error_folder, errors.schema)},
             steps=[step],
