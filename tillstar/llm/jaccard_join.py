@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
@@ -34,7 +34,7 @@ THRESHOLD = 80
 COUNTERS = 1 << 18
 BLOCK = 1000
 #: Rare shingles looked at beyond those that a similar set may lack: a few, and one for so many shingles.
-EXTRA, EXTRA_PER = 2, 50
+EXTRA, EXTRA_PER = 2, 25
 
 
 def similar_documents(
@@ -55,9 +55,9 @@ def similar_documents(
     counts = spark.sparkContext.broadcast(_counters(described))
 
     rare = texts.mapInArrow(_rare_shingles(counts, threshold), "shingle long, set_id long, n int, looked_at int")
-    rare = rare.repartition("shingle")
-    common = rare.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo <> hi")
-    shared = stored(rare.join(common.select("shingle"), "shingle").dropDuplicates(["shingle", "set_id"]))
+    same = Window.partitionBy("shingle")
+    rare = rare.withColumns({"lo": F.min("set_id").over(same), "hi": F.max("set_id").over(same)}).filter("lo <> hi").drop("lo", "hi")
+    shared = stored(rare.dropDuplicates(["shingle", "set_id"]))
     near = shared.groupBy("set_id", "n", "looked_at").agg(F.count("*").alias("support"))
     least = F.ceil(F.col("n") * threshold / 100)
     near = near.filter(F.col("support") >= F.least(least, 1 + EXTRA + F.floor(least / EXTRA_PER)))
