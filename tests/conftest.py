@@ -4,6 +4,8 @@ import tempfile
 
 import pytest
 
+from table_rows import duckdb_views
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -43,40 +45,6 @@ def duck(small_dir):
     return duckdb_views(small_dir)
 
 
-def duckdb_views(folder):
-    import duckdb
-
-    con = duckdb.connect()
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con
-
-
-def rows(df):
-    """Rows of a Spark DataFrame as sorted tuples with comparable plain values."""
-    return sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql):
-    return sorted((tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def _plain(v):
-    import datetime as dt
-    import decimal
-
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
-
-
 @pytest.fixture(scope="session")
 def full_wh(spark, small_dir):
     from tillstar.plans.built import full_warehouse

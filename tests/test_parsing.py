@@ -32,18 +32,18 @@ def test_integers(spark):
 
 
 def test_dates(spark):
-    got = parsed(spark, "date", ["5/15/2023", "2024-02-29", "2/30/2024", "13/1/2023", "soon", "", None, "2023-1-5"])
+    got = parsed(spark, "date", ["5/15/2023", "2024-02-29", "2/30/2024", "13/1/2023", "soon", "", None, "2023-1-5", "5/15/2023\n", "1/1/0000"])
     assert got == [
         (dt.date(2023, 5, 15), None), (dt.date(2024, 2, 29), None), (None, "22008"), (None, "22008"),
-        (None, "22007"), (None, "22007"), (None, None), (dt.date(2023, 1, 5), None),
+        (None, "22007"), (None, "22007"), (None, None), (None, "22007"), (None, "22007"), (None, "22008"),
     ]
 
 
 def test_times(spark):
-    got = parsed(spark, "time", ["9:05", "21:34:59", "25:00", "12:60", "noon", "", None, "00:00"])
+    got = parsed(spark, "time", ["9:05", "21:34:59", "25:00", "12:60", "noon", "", None, "00:00", "9:05\n"])
     assert got == [
         (9 * 3600 + 5 * 60, None), (21 * 3600 + 34 * 60 + 59, None), (None, "22008"), (None, "22008"),
-        (None, "22007"), (None, "22007"), (None, None), (0, None),
+        (None, "22007"), (None, "22007"), (None, None), (0, None), (None, "22007"),
     ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.plans import reports
 from tillstar.plans.reference_sql import REPORT_SQL
 
-from conftest import duck_rows, rows
+from table_rows import duck_rows, rows
 
 
 @pytest.mark.parametrize("name", sorted(reports.REPORTS))

@@ -65,9 +65,10 @@ def test_two_batches_equal_one_and_replay_changes_nothing(spark):
 
 def test_daily_merges_equal_whole_feed(spark, tmp_path):
     rows = [(k % 3, "AB"[(k * 5) % 2], "XYZ"[k % 3], ts(1 + k % 4, k % 24), k) for k in range(30)]
-    store = merge_daily(spark, feed(spark, rows), str(tmp_path / "daily"))
-    whole = store_dimension(spark, feed(spark, rows))
-    assert sorted(map(tuple, store.read("dim_store").collect())) == sorted(map(tuple, whole.collect()))
+    whole = sorted(map(tuple, store_dimension(spark, feed(spark, rows)).collect()))
+    for _ in range(2):  # the second run replays every day
+        daily = merge_daily(spark, feed(spark, rows), str(tmp_path / "daily"))
+        assert sorted(map(tuple, daily.collect())) == whole
 
 
 def test_events_feed_matches_model(spark, small_dir):

@@ -7,7 +7,7 @@ from tillstar.plans.reference_sql import LOAD_RECONCILIATION_SQL, PRIMARY_KEY_CH
 from tillstar.plans.stage_jobs import duplicate_audit, reconcile, resent_files
 from tillstar.plans.validation import FIELD_NAMES, validate_sales
 
-from conftest import duck_rows, duckdb_views, rows
+from table_rows import duck_rows, duckdb_views, rows
 
 
 def test_reconciliation_matches_reference_sql(spark, small_dir, duck):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tillstar.plans import validation as v
 from tillstar.plans.reference_sql import REJECT_SUMMARY_SQL, VALIDATE_SPLIT_SQL, NOT_NULL_CHECK_SQL
 
-from conftest import duck_rows, rows
+from table_rows import duck_rows, rows
 
 GOOD = {
     "invoice_id": "750-67-8428", "branch": "A", "city": "Yangon", "customer_type": "Member",

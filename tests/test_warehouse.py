@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstar.plans import star
 from tillstar.plans.warehouse import (
-    CalendarOrphanError, Warehouse, batches_by_arrival, incremental_load,
+    CalendarOrphanError, Warehouse, batches_by_arrival, full_refresh, incremental_load,
 )
 from tillstar.plans.warehouse_jobs import REPLAY_TABLES, invariants, resume_until_done, table_counts
 from tillstar.sources.layers import scratch_root
 
-from conftest import rows
+from table_rows import rows
 
 
 def test_full_refresh_invariants_and_shape(full_wh):
@@ -98,3 +98,14 @@ def test_empty_delivery_gives_empty_facts_and_unknown_members(spark, small_dir):
     assert wh.read("facts").count() == 0 and wh.mart().count() == 0
     for name in star.DIMENSIONS:
         assert [r["id"] for r in wh.table(name).collect()] == [0]
+
+
+def test_second_refresh_of_a_folder_replaces_everything(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/raw_receipts.parquet").orderBy("src_seq")
+    root = str(tmp_path / "refreshed")
+    full_refresh(spark, raw.limit(60), root)
+    second = raw.filter("src_seq % 40 = 0")
+    again = full_refresh(spark, second, root)
+    fresh = full_refresh(spark, second, str(tmp_path / "fresh"))
+    assert rows(Warehouse(spark, root).mart()) == rows(fresh.mart())
+    assert again.read("raw").count() == second.count()

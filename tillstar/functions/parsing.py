@@ -30,13 +30,13 @@ UNIQUE_VIOLATION = "23505"
 
 # A decimal number: optional sign, digits with an optional point and
 # fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Accepted date shapes: M/d/yyyy and yyyy-MM-dd.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Accepted time shapes: H:mm and H:mm:ss.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -88,11 +88,11 @@ class DateParser:
     def parts(self, c: Column) -> dict[str, Column]:
         us = c.rlike(US_DATE_PATTERN)
         iso = c.rlike(ISO_DATE_PATTERN)
-        parsed = F.when(us, F.try_to_date(c, "M/d/yyyy")).when(iso, F.try_to_date(c, "yyyy-M-d"))
+        parsed = F.when(us, F.try_to_date(c, "M/d/yyyy")).when(iso, F.try_to_date(c, "yyyy-MM-dd"))
         return {"ok": us | iso, "day": parsed}
 
     def finish(self, c: Column, get: Getter) -> tuple[Column, Column]:
-        state = _state(c, (~get("ok"), BAD_DATETIME_FORMAT), (get("day").isNull(), DATETIME_OUT_OF_RANGE))
+        state = _state(c, (~get("ok"), BAD_DATETIME_FORMAT), (get("day").isNull() | (F.year(get("day")) < 1), DATETIME_OUT_OF_RANGE))
         return F.when(state.isNull(), get("day")), state
 
 

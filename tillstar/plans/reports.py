@@ -184,9 +184,9 @@ def weekly_income_by_product_line(sales: DataFrame, tax_rate: float = 5) -> Data
     """
     from tillstar.functions.calendar import week_start
     from tillstar.functions.money import sales_measures, to_decimal
-    from tillstar.operators.quality import mark_first_wins
 
-    kept = mark_first_wins(sales, "invoice_id", "src_seq").filter(F.col("kept"))
+    first = F.min_by(F.struct("date", "product_line", "unit_price", "quantity"), "src_seq")
+    kept = sales.groupBy("invoice_id").agg(first.alias("first")).select("first.*")
     income = sales_measures(F.col("unit_price"), F.col("quantity"), tax_rate)["gross_income"]
     return kept.groupBy(week_start(F.col("date")).alias("week_start"), "product_line").agg(
         F.sum(to_decimal(income, "decimal(18,4)")).cast("decimal(18,4)").alias("gross_income")

@@ -305,9 +305,15 @@ def default_as_of(raw: DataFrame) -> dt.date:
 
 def full_refresh(spark: SparkSession, raw: DataFrame, root: str, as_of: dt.date | None = None,
                  calendar_start: dt.date = CALENDAR_START, calendar_end: dt.date = CALENDAR_END) -> Warehouse:
-    """Rebuild every layer from the raw rows into the empty folder ``root`` and publish the mart."""
+    """Rebuild every layer under ``root`` from the raw rows and publish the mart.
+
+    Earlier contents of all layers are discarded, in the same commit that
+    publishes the new ones: a refresh that fails leaves the old mart readable.
+    """
     wh = Warehouse(spark, root, calendar_start, calendar_end)
+    wh.store.start_over()
     wh.load_batch(raw, "full", as_of or default_as_of(raw), publish="full")
+    wh.store.publish()
     return wh
 
 

@@ -15,7 +15,7 @@ from tillstar.operators.keys import assign_ids
 from tillstar.operators.quality import duplicate_keys, orphans
 from tillstar.plans import star
 from tillstar.plans.built import full_warehouse, incremental_warehouse
-from tillstar.plans.warehouse import LoadStopped, Warehouse, batches_by_arrival, incremental_load
+from tillstar.plans.warehouse import LoadStopped, Warehouse, batches_by_arrival, full_refresh, incremental_load
 from tillstar.sources.layers import LayerStore, scratch_root
 from tillstar.sources.mart import read_mart
 from tillstar.sources.tables import raw_receipts
@@ -169,7 +169,7 @@ def run_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer and return the published mart."""
-    return full_warehouse(spark, data_dir).mart()
+    return full_refresh(spark, raw_receipts(spark, data_dir), scratch_root(spark, "refresh")).mart()
 
 
 def run_mart_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:

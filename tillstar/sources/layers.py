@@ -104,6 +104,7 @@ class LayerStore:
         # Called with the step names just before each commit; raising there
         # stops a load between writing a step's folders and publishing them.
         self.before_commit = None
+        self._rebuilding = False
 
     def _load(self) -> Catalog:
         names = [n for n in self.files.list_names(self._log) if n.endswith(".json")]
@@ -176,14 +177,27 @@ class LayerStore:
             layers[layer] = [folder] if folder else []
             schemas[layer] = schema.json()
         new = Catalog(
-            cat.version + 1, layers, schemas, cat.steps + [s for s in (steps or []) if s not in cat.steps],
+            cat.version + (not self._rebuilding), layers, schemas, cat.steps + [s for s in (steps or []) if s not in cat.steps],
             {**cat.meta, **(meta or {})},
         )
+        if self._rebuilding:
+            self.catalog = new
+            return
         self.files.mkdirs(self._log)
         if not self.files.publish_text(f"{self._log}/{new.version:010d}.json", new.to_json()):
             raise RuntimeError(f"another writer committed version {new.version} of {self.root}")
         self.catalog = new
 
+    def start_over(self) -> None:
+        """Forget all layers and steps for a rebuild; readers keep the old ones until :meth:`publish`."""
+        self.catalog = Catalog(self.catalog.version)
+        self._rebuilding = True
+
+    def publish(self) -> None:
+        """Put everything committed since :meth:`start_over` in place of the old layers, in one commit."""
+        self._rebuilding = False
+        self.commit()
+
     def append(self, layer: str, df: DataFrame, step: str | None = None) -> None:
         folder = self.write(layer, df)
         self.commit(appends={layer: (folder, df.schema)}, steps=[step] if step else None)
