@@ -63,7 +63,7 @@ class ItemIndex:
     def matches(self, words: Words) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item id, score, question overlap, answer overlap) for each passage that holds an item."""
         counts = np.diff(words.bounds)
-        passages = np.maximum(1, -(-counts // self.stride) - 1)
+        passages = np.where(counts > 0, np.maximum(1, -(-counts // self.stride) - 1), 0)
         starts = np.concatenate([[0], np.cumsum(passages)])
         term = np.minimum(np.searchsorted(self.terms, words.hashes), len(self.terms) - 1)
         hit = np.flatnonzero((self.terms[term] == words.hashes) & (self.first[term + 1] > self.first[term]))
