@@ -9,9 +9,9 @@ Jaccard distance is a metric, so documents can be joined region by region:
    the most shared shingles becomes the *pivot*; its region takes every set
    that it can be near to, and sets on a boundary are copied into each region.
    Any two similar sets share a rare shingle and so meet in its pivot's region.
-3. Each region joins on its own. Distances to the pivot cut the pairs by the
-   triangle inequality; what remains is counted exactly. A region above
-   ``BLOCK`` sets is split again and joined block against block.
+3. Each region joins on its own. Sets with too many shingles that no other set
+   of the region has leave; shared shingles of the rest are counted exactly. A
+   region above two blocks is split and joined block against block.
 4. The links of all regions form one graph; its components are the result.
 
 How rare a shingle is comes from a table of fixed size that counts hashed
@@ -192,14 +192,14 @@ def _join_regions(regions: DataFrame, sets: DataFrame, threshold: int, block: in
     )
 
     def join(table: pa.Table) -> pa.Table:
-        a, b = _links(table.column("set_id").to_numpy(), table.column("region")[0].as_py(), table.column("shingles"), threshold)
+        a, b = _links(table.column("set_id").to_numpy(), table.column("shingles"), threshold)
         return pa.table({"set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64())})
 
     groups = placed.join(sets, "set_id").groupBy("region", "left", "right")
     return groups.applyInArrow(join, "set_a long, set_b long").distinct()
 
 
-def _links(ids: np.ndarray, pivot: int, packed: pa.ChunkedArray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+def _links(ids: np.ndarray, packed: pa.ChunkedArray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same sets as all links between the given sets would."""
     members = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed]
     sizes = np.array([len(m) for m in members])
