@@ -35,6 +35,8 @@ COUNTERS = 1 << 18
 BLOCK = 1000
 #: Rare shingles looked at beyond those that a similar set may lack: a few, and one for so many shingles.
 EXTRA, EXTRA_PER = 2, 25
+#: Bits of the table that tells which documents the regions may need.
+NEEDED_BITS = 1 << 25
 
 
 def similar_documents(
@@ -64,13 +66,11 @@ def similar_documents(
     near = near.select("set_id", F.struct(-F.col("support") / F.col("looked_at"), F.col("set_id")).alias("rank"))
     postings = stored(shared.select("shingle", "set_id", "n").join(near, "set_id"))
     pivots = postings.groupBy("shingle").agg(F.min("rank")["set_id"].alias("region"), F.count("*").alias("size"))
-    regions = postings.join(pivots.filter("size > 1"), "shingle").select("region", "set_id", "n").distinct()
-    regions = stored(regions)
+    regions = postings.join(pivots.filter("size > 1"), "shingle").select("region", "set_id").distinct()
 
     first = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = regions.select("set_id").distinct().join(first, "set_id")
-    sets = stored(texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(_sets, "set_id long, shingles binary"))
-    links = stored(_join_regions(regions, sets, threshold, block))
+    regions = stored(regions.join(first, "set_id"))
+    links = stored(_join_regions(regions, _needed(texts, regions), threshold, block))
 
     named = links.join(first.toDF("set_a", "a"), "set_a").join(first.toDF("set_b", "b"), "set_b").select("a", "b")
     components = connected_components(named).toDF("first_id", "component")
@@ -166,17 +166,28 @@ def _rare_shingles(counts, threshold: int):
     return rare
 
 
-def _sets(batches):
-    """Sorted distinct shingles of each text, as bytes."""
-    for batch in batches:
-        ids = batch.column(0)
-        for words in word_slices(batch.column(1)):
-            runs = shingles(words)
-            packed = [np.unique(runs.of(i)).tobytes() for i in range(len(runs))]
-            yield _batch(set_id=ids.slice(words.first, len(packed)), shingles=pa.array(packed, pa.binary()))
+def _needed(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """The texts that the regions need, and few others, so that most texts are never moved.
 
+    Ids are looked up by hash in a bit table of fixed size. It lets some
+    other texts pass, more of them the fuller it is; the join drops those.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(NEEDED_BITS))
+    rows = regions.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word"))
+    rows = rows.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas()
+    table = np.zeros(NEEDED_BITS // 64, np.int64)
+    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def keep(batches):
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(shared.value[at // 64] >> (at % 64) & 1 == 1))
 
-def _join_regions(regions: DataFrame, sets: DataFrame, threshold: int, block: int) -> DataFrame:
+    return texts.select("doc_id", "text", place.alias("place")).mapInArrow(keep, "doc_id long, text string")
+
+
+def _join_regions(regions: DataFrame, texts: DataFrame, threshold: int, block: int) -> DataFrame:
     """Links (set_a, set_b) that connect all similar sets of each region.
 
     A region of at most two blocks is one group. In a larger one every pair of
@@ -188,20 +199,25 @@ def _join_regions(regions: DataFrame, sets: DataFrame, threshold: int, block: in
     placed = placed.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
-        "region", "set_id", "n", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
+        "region", "set_id", "doc_id", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
     )
 
     def join(table: pa.Table) -> pa.Table:
-        a, b = _links(table.column("set_id").to_numpy(), table.column("shingles"), threshold)
+        a, b = _links(table.column("set_id").to_numpy(), _sets(table.column("text")), threshold)
         return pa.table({"set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64())})
 
-    groups = placed.join(sets, "set_id").groupBy("region", "left", "right")
+    groups = placed.join(texts, "doc_id").drop("doc_id").groupBy("region", "left", "right")
     return groups.applyInArrow(join, "set_a long, set_b long").distinct()
 
 
-def _links(ids: np.ndarray, packed: pa.ChunkedArray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+def _sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """Sorted distinct shingles of each text."""
+    slices = (shingles(words) for chunk in texts.chunks for words in word_slices(chunk))
+    return [np.unique(runs.of(i)) for runs in slices for i in range(len(runs))]
+
+
+def _links(ids: np.ndarray, members: list[np.ndarray], threshold: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same sets as all links between the given sets would."""
-    members = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed]
     sizes = np.array([len(m) for m in members])
     while True:
         # a shingle that no other set here has can't be shared: too many of them keep a set out of every link
