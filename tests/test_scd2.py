@@ -113,3 +113,20 @@ def test_linking_a_hot_key_in_ranges_matches_one_window(spark, monkeypatch):
     got = sorted(tuple(r) for r in scd2_module.link_versions(chain, ["k"]).collect())
     assert got == expected
     assert sum(1 for r in got if r[4]) == 4
+
+
+def test_store_dimension_gaps(spark):
+    from tillstar.plans.store_dimension import store_dimension, store_dimension_gaps
+
+    # Made-up changes: store 1 changes twice on one day, store 2 repeats its value, store 3 has a copied row.
+    changes = [
+        (1, "A", "Oslo", "2024-01-05 08:00:00", 1), (1, "B", "Oslo", "2024-01-05 09:00:00", 2),
+        (2, "C", None, "2024-01-06 08:00:00", 3), (2, "C", None, "2024-01-06 09:00:00", 4),
+        (3, "D", "Bergen", "2024-01-07 08:00:00", 5), (3, "D", "Bergen", "2024-01-07 08:00:00", 5),
+    ]
+    feed = spark.createDataFrame(changes, "store_id long, branch string, city string, changed_at string, feed_offset long")
+    feed = feed.withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
+    out = store_dimension_gaps(feed, store_dimension(spark, feed)).orderBy("store_id").collect()
+    assert [(r["store_id"], str(r["day"]), r["changes"], r["versions_added"], r["empty_versions"]) for r in out] == [
+        (1, "2024-01-05", 2, 2, [1]), (2, "2024-01-06", 2, 1, []),
+    ]

@@ -1,5 +1,6 @@
 """Delivery checks: reconciliation, re-sent files, duplicate audit, key checks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.quality import duplicate_keys, orphans
@@ -73,3 +74,22 @@ def test_supplied_tax_audit_and_late_sales(spark):
     assert got["unannounced"] == (1, 0, None)
     late = {r["src_file"]: (r["sales"], r["late_sales"]) for r in late_sales(valid).collect()}
     assert late == {"f1": (1, 0), "f2": (1, 1), "f3": (1, 0)}
+
+
+def test_sale_outside_the_calendar_stops_only_the_facts(spark, small_dir, tmp_path):
+    from tillstar.plans import stage_jobs, warehouse_jobs
+    from tillstar.plans.warehouse import CalendarOrphanError
+
+    raw = spark.read.parquet(f"{small_dir}/raw_receipts.parquet")
+    valid = validate_sales(raw).filter("outcome = 'valid'").orderBy("src_seq").first()["src_seq"]
+    # One sale's date is changed for the test to a day before the calendar starts.
+    early = F.when(F.col("src_seq") == valid, "12/31/2018").otherwise(F.col("date"))
+    raw.withColumn("date", early).write.parquet(str(tmp_path / "raw_receipts.parquet"))
+    spark.read.parquet(f"{small_dir}/drop_manifest.parquet").write.parquet(str(tmp_path / "drop_manifest.parquet"))
+    folder = str(tmp_path)
+    orphaned = stage_jobs.run_foreign_key_check(spark, folder).filter("relationship = 'calendar'")
+    assert [r["src_seq"] for r in orphaned.collect()] == [valid]
+    assert stage_jobs.run_validate_split(spark, folder).count() == raw.count()
+    assert warehouse_jobs.run_nds_city(spark, folder).count() > 0
+    with pytest.raises(CalendarOrphanError):
+        warehouse_jobs.run_fact_sales(spark, folder)

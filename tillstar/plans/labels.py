@@ -60,7 +60,7 @@ def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
 
 def run_label_dictionary_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editable dictionaries after applying every label edit, ids kept."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "dictionaries")
     return apply_edits(stacked_dictionaries(wh.dictionaries()), read_table(spark, data_dir, "label_edits"))
 
 
@@ -75,7 +75,7 @@ def variants(entries: DataFrame) -> DataFrame:
 
 def run_label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary labels differing only in case, surrounding space or Unicode form."""
-    return variants(stacked_dictionaries(full_warehouse(spark, data_dir).dictionaries()))
+    return variants(stacked_dictionaries(full_warehouse(spark, data_dir, "dictionaries").dictionaries()))
 
 
 RELOAD_START = dt.date(2023, 1, 1)
@@ -134,7 +134,7 @@ def run_label_edit_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     The start is the state of a full load dated 2023-01-01: the dictionaries
     of the full load, with every entry's first version starting that day.
     """
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "dictionaries")
     dims = starting_dimensions(spark, wh.read("dictionaries"), RELOAD_START)
     store = reload_with_edits(spark, wh.dictionaries(), dims, read_table(spark, data_dir, "label_edits"),
                               scratch_root(spark, "labels"))

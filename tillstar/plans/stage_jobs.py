@@ -41,7 +41,7 @@ def run_unique_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src_seq, outcome, sql_state)`` of every raw row, from the stored valid and error tables."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "valid")
     valid = wh.read("valid").select(
         "src_seq", F.lit("valid").alias("outcome"), F.lit(None).cast("string").alias("sql_state")
     )
@@ -56,7 +56,7 @@ def run_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_error_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log: one row per rejected raw row with its diagnostics."""
-    return full_warehouse(spark, data_dir).read("errors").select(*v.ERROR_COLUMNS)
+    return full_warehouse(spark, data_dir, "valid").read("errors").select(*v.ERROR_COLUMNS)
 
 
 def reject_counts(errors: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def reject_counts(errors: DataFrame) -> DataFrame:
 
 def run_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per SQLSTATE."""
-    return reject_counts(full_warehouse(spark, data_dir).read("errors"))
+    return reject_counts(full_warehouse(spark, data_dir, "valid").read("errors"))
 
 
 def run_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def run_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans of two relationships: valid sale date to calendar, raw file to manifest."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "valid")
     valid = wh.read("valid").select("src_seq", date_key(F.col("date")).alias("date"))
     calendar = orphans(valid, wh.read("calendar"), ["date"], ["id"]).select(
         F.lit("calendar").alias("relationship"), "src_seq"
@@ -109,7 +109,7 @@ def duplicate_audit(raw: DataFrame, errors: DataFrame, valid: DataFrame) -> Data
 
 def run_duplicate_invoice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated invoice ids: exact replays versus changed corrections."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "valid")
     return duplicate_audit(wh.read("raw"), wh.read("errors"), wh.read("valid"))
 
 
@@ -225,7 +225,7 @@ def supplied_tax_audit(valid: DataFrame, manifest: DataFrame, tolerance: float =
 
 def run_supplied_tax_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders whose supplied tax differs from the recomputed tax."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "valid")
     return supplied_tax_audit(wh.read("valid"), read_table(spark, data_dir, "drop_manifest"))
 
 
@@ -242,4 +242,4 @@ def late_sales(valid: DataFrame, days: int = 30) -> DataFrame:
 
 def run_late_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that arrive long after their sale date, per delivered file."""
-    return late_sales(full_warehouse(spark, data_dir).read("valid"))
+    return late_sales(full_warehouse(spark, data_dir, "valid").read("valid"))

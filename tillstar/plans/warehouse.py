@@ -116,20 +116,31 @@ class Warehouse:
 
     # One batch -----------------------------------------------------------
 
-    def load_batch(self, raw_batch: DataFrame, batch: str, as_of: dt.date, publish: str = "years") -> None:
+    def load_batch(
+        self, raw_batch: DataFrame, batch: str, as_of: dt.date, publish: str = "years", through: str = "mart"
+    ) -> None:
         """Load one delivery: raw, validation, dictionaries, sales, dimensions, facts, mart.
 
         ``publish`` is ``years`` to rewrite only the mart years that receive
-        facts, or ``full`` to rewrite the whole mart.
+        facts, or ``full`` to rewrite the whole mart. The load ends with the
+        layer ``through``; loading the batch again later adds the rest.
         """
+        steps = {
+            "raw": lambda: self._stage_raw(raw_batch, batch),
+            "valid": lambda: self._validate(batch),
+            "dictionaries": lambda: self._extend_dictionaries(batch),
+            "sales": lambda: self._normalize(batch),
+            "dimensions": lambda: self._merge_dimensions(batch, as_of),
+            "facts": lambda: self._load_facts(batch),
+            "mart": lambda: self._publish(batch, publish),
+        }
+        if through not in steps:
+            raise ValueError(f"no layer {through!r}; layers are {', '.join(steps)}")
         self.initialize()
-        self._stage_raw(raw_batch, batch)
-        self._validate(batch)
-        self._extend_dictionaries(batch)
-        self._normalize(batch)
-        self._merge_dimensions(batch, as_of)
-        self._load_facts(batch)
-        self._publish(batch, publish)
+        for layer, load in steps.items():
+            load()
+            if layer == through:
+                break
 
     def _last_id(self, layer: str) -> int:
         """Largest id of a numbered layer, kept in the commit log so no load rescans history."""

@@ -25,48 +25,48 @@ from tillstar.sources.tables import raw_receipts
 
 def run_nds_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """City dictionary, filled through the branch pairs."""
-    return full_warehouse(spark, data_dir).table("city")
+    return full_warehouse(spark, data_dir, "dictionaries").table("city")
 
 
 def run_nds_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer type dictionary."""
-    return full_warehouse(spark, data_dir).table("customer_type")
+    return full_warehouse(spark, data_dir, "dictionaries").table("customer_type")
 
 
 def run_nds_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender dictionary."""
-    return full_warehouse(spark, data_dir).table("gender")
+    return full_warehouse(spark, data_dir, "dictionaries").table("gender")
 
 
 def run_nds_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product line dictionary."""
-    return full_warehouse(spark, data_dir).table("product_line")
+    return full_warehouse(spark, data_dir, "dictionaries").table("product_line")
 
 
 def run_nds_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment method dictionary."""
-    return full_warehouse(spark, data_dir).table("payment")
+    return full_warehouse(spark, data_dir, "dictionaries").table("payment")
 
 
 def run_nds_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch dictionary keyed by branch code and city."""
-    return full_warehouse(spark, data_dir).table("branch")
+    return full_warehouse(spark, data_dir, "dictionaries").table("branch")
 
 
 def run_nds_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized sales referring to dictionary ids."""
-    return full_warehouse(spark, data_dir).read("sales").select(*star.NDS_SALES_COLUMNS)
+    return full_warehouse(spark, data_dir, "sales").read("sales").select(*star.NDS_SALES_COLUMNS)
 
 
 def run_snowflake_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized sales decoded back to labels."""
-    wh = full_warehouse(spark, data_dir)
+    wh = full_warehouse(spark, data_dir, "sales")
     return star.snowflake_join(wh.read("sales"), wh.dictionaries())
 
 
 def run_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids of the valid rows in arrival order."""
-    valid = full_warehouse(spark, data_dir).read("valid").select("src_seq")
+    valid = full_warehouse(spark, data_dir, "valid").read("valid").select("src_seq")
     return assign_ids(valid, ["src_seq"], 0).select("src_seq", "id")
 
 
@@ -75,7 +75,7 @@ def run_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return full_warehouse(spark, data_dir).table(name)
+        return full_warehouse(spark, data_dir, "dimensions").table(name)
 
     run.__name__ = f"run_{name.replace('dim_', 'scd2_')}"
     run.__doc__ = f"All versions of {name} after a full load, unknown member included."
@@ -91,7 +91,7 @@ run_scd2_payment = _dimension("dim_payment")
 
 def _lookup(key: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return full_warehouse(spark, data_dir).read("facts").select("src_seq", key)
+        return full_warehouse(spark, data_dir, "facts").read("facts").select("src_seq", key)
 
     run.__name__ = f"run_{key.replace('_id', '')}_lookup"
     run.__doc__ = f"The {key} dimension version each valid sale resolves to."
@@ -110,7 +110,7 @@ run_dim_payment_lookup = _lookup("payment_id")
 
 def run_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales facts with dimension version keys."""
-    return full_warehouse(spark, data_dir).read("facts").select(*star.FACT_COLUMNS)
+    return full_warehouse(spark, data_dir, "facts").read("facts").select(*star.FACT_COLUMNS)
 
 
 def _star(wh: Warehouse) -> DataFrame:
@@ -119,24 +119,24 @@ def _star(wh: Warehouse) -> DataFrame:
 
 def run_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with their calendar date and the labels of their versions."""
-    return _star(full_warehouse(spark, data_dir)).select("id", "date", *star.LABEL_COLUMNS)
+    return _star(full_warehouse(spark, data_dir, "facts")).select("id", "date", *star.LABEL_COLUMNS)
 
 
 def run_fact_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 46-column wide sales view."""
-    return star.wide_view(_star(full_warehouse(spark, data_dir)))
+    return star.wide_view(_star(full_warehouse(spark, data_dir, "facts")))
 
 
 def run_mart_type_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide view's epoch and double columns in mart types."""
-    wide = star.wide_view(_star(full_warehouse(spark, data_dir)))
+    wide = star.wide_view(_star(full_warehouse(spark, data_dir, "facts")))
     return star.mart_projection(wide).select(
         "id", "datetime", "epoch", "unit_price", "quantity", *star.MEASURES, "rating"
     )
 
 
 def _valid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = full_warehouse(spark, data_dir).read("valid")
+    valid = full_warehouse(spark, data_dir, "valid").read("valid")
     return valid.select("src_seq", "date", combine_date_time(F.col("date"), F.col("time")).alias("datetime"),
                         "unit_price", "quantity")
 
@@ -244,7 +244,7 @@ def run_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_layer_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """A layer holding the first file's valid rows, replaced by a full load's valid rows."""
     raw = raw_receipts(spark, data_dir)
-    full_valid = full_warehouse(spark, data_dir).read("valid").select("src_seq", "invoice_id", "src_file")
+    full_valid = full_warehouse(spark, data_dir, "valid").read("valid").select("src_seq", "invoice_id", "src_file")
     first_file = raw.orderBy("loaded_at", "src_file").select("src_file").first()
     store = LayerStore(spark, scratch_root(spark, "replace"))
     if first_file is not None:
