@@ -6,13 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.layers import scratch_root
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from ``spark.checkpoint.dir`` or ``setCheckpointDir``."""
+    """The session's checkpoint folder, from ``spark.checkpoint.dir`` or ``setCheckpointDir``.
+
+    A local session without one gets a temporary folder; a cluster must name it.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder.rstrip("/")
+    return folder.rstrip("/") if folder else scratch_root(spark, "corpus")
 
 
 def stored(df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
