@@ -34,7 +34,8 @@ THRESHOLD = 80
 COUNTERS = 1 << 18
 BLOCK = 1000
 #: Rare shingles looked at beyond those that a similar set may lack: a few, and one for so many shingles.
-EXTRA, EXTRA_PER = 2, 25
+#: The more there are, the more a set must share to stay, so one passage that many documents hold is not enough.
+EXTRA, EXTRA_PER = 2, 8
 #: Bits of the table that tells which documents the regions may need.
 NEEDED_BITS = 1 << 25
 
@@ -56,14 +57,15 @@ def similar_documents(
     members = described.filter("counter is null").select("doc_id", "n_shingles", "set_id")
     counts = spark.sparkContext.broadcast(_counters(described))
 
-    rare = texts.mapInArrow(_rare_shingles(counts, threshold), "shingle long, set_id long, n int, looked_at int")
+    rare = texts.mapInArrow(_rare_shingles(counts, threshold), "shingle long, set_id long, n int")
     same = Window.partitionBy("shingle")
     rare = rare.withColumns({"lo": F.min("set_id").over(same), "hi": F.max("set_id").over(same)}).filter("lo <> hi").drop("lo", "hi")
     shared = stored(rare.dropDuplicates(["shingle", "set_id"]))
-    near = shared.groupBy("set_id", "n", "looked_at").agg(F.count("*").alias("support"))
+    near = shared.groupBy("set_id", "n").agg(F.count("*").alias("support"))
     least = F.ceil(F.col("n") * threshold / 100)
+    looked_at = F.least(F.col("n"), F.col("n") - least + 1 + EXTRA + F.floor(F.col("n") / EXTRA_PER))
     near = near.filter(F.col("support") >= F.least(least, 1 + EXTRA + F.floor(least / EXTRA_PER)))
-    near = near.select("set_id", F.struct(-F.col("support") / F.col("looked_at"), F.col("set_id")).alias("rank"))
+    near = near.select("set_id", F.struct(-F.col("support") / looked_at, F.col("set_id")).alias("rank"))
     postings = stored(shared.select("shingle", "set_id", "n").join(near, "set_id"))
     pivots = postings.groupBy("shingle").agg(F.min("rank")["set_id"].alias("region"), F.count("*").alias("size"))
     regions = postings.join(pivots.filter("size > 1"), "shingle").select("region", "set_id").distinct()
@@ -138,7 +140,7 @@ def _rare_shingles(counts, threshold: int):
     def rare(batches):
         order, done = counts.value, set()
         for batch in batches:
-            out, keys, sizes, looked = [], [], [], []
+            out, keys, sizes = [], [], []
             for words in word_slices(batch.column(1)):
                 runs = shingles(words)
                 for i in range(len(runs)):
@@ -153,14 +155,12 @@ def _rare_shingles(counts, threshold: int):
                     out.append(chosen)
                     keys.append(_signed(key))
                     sizes.append(n)
-                    looked.append(len(chosen))
             if out:
-                times = np.array(looked)
+                times = [len(chosen) for chosen in out]
                 yield _batch(
                     shingle=pa.array(np.concatenate(out).view(np.int64)),
                     set_id=pa.array(np.repeat(np.array(keys, np.int64), times)),
                     n=pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                    looked_at=pa.array(np.repeat(np.array(looked, np.int32), times)),
                 )
 
     return rare
