@@ -142,18 +142,6 @@ def link_versions(chain: DataFrame, keys: list[str], max_rows: int | None = None
     )
 
 
-def resolve_versions(entries: DataFrame, dim: DataFrame, key: str, attrs: list[str], out: str) -> DataFrame:
-    """Map each entry ``(key, attrs...)`` to the id of the version with equal key and attributes.
-
-    Dates and ``is_current`` are ignored, so after A, B, A an entry holding A
-    resolves to A's closed version. Returns ``(key, out)``.
-    """
-    versions = dim.filter(F.col(key).isNotNull()).select(F.col("id").alias(out), *[F.col(c) for c in [key] + attrs])
-    e = entries.select(key, *attrs)
-    cond = null_safe_match(e, versions, [key] + attrs)
-    return e.join(versions, cond, "inner").select(e[key], versions[out])
-
-
 def current_versions(dim: DataFrame) -> DataFrame:
     """The open version of every key, without the unknown member."""
     return dim.filter(F.col("is_current").eqNullSafe(True) & (F.col("id") != 0))
