@@ -2,10 +2,11 @@
 
 Three kinds of secrets are found by their form alone. Other candidates (tokens
 with a known prefix, signed tokens, credentials in addresses, keys in PEM
-blocks, long random values after a keyword) are judged by who owns them: each
+blocks, long random values after a keyword) are judged by who holds them: each
 candidate's hash is counted over distinct repositories and owners of the whole
-corpus. An example that was copied widely has many owners; a value that looks
-random and belongs to a single owner is taken as live.
+corpus. An example is copied widely, into many repositories or to many owners. A
+real credential may lie in a few copies of its repository, also at other owners,
+so a value that looks random and is not widespread is taken as live.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ CANDIDATES = re.compile(
     r"""|://[^\s:/@]{1,64}:([^\s:/@]{6,128})@|-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{32,}?)-----END""",
     re.ASCII,
 )
-#: A live secret has at least so many bits for each character, and no more owners than this.
-LEAST_BITS, MOST_OWNERS = 2.5, 1
+#: A live secret has at least so many bits for each character.
+LEAST_BITS = 2.5
+#: A value in more repositories, or with more owners, than this is widespread: a copied example.
+MOST_REPOSITORIES, MOST_OWNERS = 10, 3
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -74,11 +77,11 @@ def find_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
     """(doc_id, secrets) for every document, its secrets in order of start and kind.
 
     A secret has start, end (code points, end exclusive), kind, hash, the number
-    of repositories and owners that hold the same value, and ``live``: it looks
-    random and one owner has it. Kind ``owned`` marks values that only their
-    ownership shows; those that are not live are left out. A null text has no
-    secrets; a null repository or owner counts as one of its own. Ids must be
-    unique and not null.
+    of repositories and owners that hold the same value, ``copied`` (the value is
+    widespread) and ``live`` (it looks random and is not copied). Kind ``owned``
+    marks candidates that only these counts tell apart; all are listed, live or
+    not. A null text has no secrets; a null repository or owner counts as one of
+    its own. Ids must be unique and not null.
     """
     columns = [F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")]
     kind = dict(docs.dtypes)[id_col]
@@ -91,10 +94,11 @@ def find_secrets(docs: DataFrame, id_col: str, text_col: str, repository_col: st
     each = stored(each.select("doc_id", "s.spans.*", F.col("s.hashes").alias("hash"), F.col("s.random").alias("random")).join(held, "doc_id"))
     repositories = each.select("hash", "repository").distinct().groupBy("hash").agg(F.count("*").alias("repositories"))
     owners = each.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("owners"))
-    judged = each.join(repositories, "hash").join(owners, "hash").withColumn("live", F.col("random") & (F.col("owners") <= MOST_OWNERS))
-    judged = judged.filter("live or kind <> 'owned'")
+    copied = (F.col("repositories") > MOST_REPOSITORIES) | (F.col("owners") > MOST_OWNERS)
+    judged = each.join(repositories, "hash").join(owners, "hash").withColumn("copied", copied)
+    judged = judged.withColumn("live", F.col("random") & ~F.col("copied"))
     order = F.array_position(F.array(*[F.lit(k) for k, *_ in BASE], F.lit("owned")), F.col("kind"))
-    secret = F.struct("start", order.alias("place"), "end", "kind", "hash", "repositories", "owners", "live")
+    secret = F.struct("start", order.alias("place"), "end", "kind", "hash", "repositories", "owners", "copied", "live")
     secrets = judged.groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     return scanned.select("doc_id").join(secrets, "doc_id", "left").withColumn("secrets", F.coalesce("secrets", F.array()))
 
@@ -120,5 +124,5 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         number(lambda s: s["live"]).alias("n_live"),
-        number(lambda s: s["owners"] > MOST_OWNERS).alias("n_copied"),
+        number(lambda s: s["copied"]).alias("n_copied"),
     )
