@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame. Stages are
 joined by Parquet tables, so each one starts from stored rows. All but the last
-return the columns of ``docs``.
+return the columns of ``docs``. Rows are told apart by a number of their own, so
+ids may be null or occur more than once.
 """
 
 from __future__ import annotations
@@ -18,29 +19,44 @@ from tillstar.llm.sharding import balanced_shards
 from tillstar.llm.storage import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a unique number in ``_row``, stored so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_from_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rejected = stored(score_quality(docs, model).filter("score < 0.5").select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    rejected = stored(score_quality(rows, model, id_col="_row").filter("score < 0.5").select(F.col("doc_id").alias("_row")))
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    later = stored(similar_documents(docs).filter("doc_id <> component_id").select("doc_id"))
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    groups = stored(similar_documents(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id"))
+    several = groups.filter("_row <> component_id").select("component_id").distinct()
+    members = stored(groups.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    later = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(later, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = stored(benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = benchmark_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="_row")
+    leaks = stored(leaks.select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, stored in an order that interleaves their sources by target weight."""
-    order = stored(mixed_order(docs, softened_weights(docs)).select("doc_id", "slot"))
-    return docs.join(order, "doc_id").orderBy("slot", "doc_id").select(*docs.columns)
+    rows = numbered(docs)
+    order = stored(mixed_order(rows, softened_weights(rows), order_by=("doc_id", "_row")).select("_row", "slot"))
+    return rows.join(order, "_row").orderBy("slot", "doc_id", "_row").select(*docs.columns)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
