@@ -7,7 +7,8 @@ largest weight that each term reaches in a block. Terms found in many items
 are not looked up at first: a block keeps their largest possible sum. A passage
 only scores the items of blocks whose bound reaches the threshold, so every
 item above the threshold is found. What is found is verified: the passage must
-hold enough of the item's question and of its answer, as runs of five words.
+hold enough of the item's question and of its answer, as runs of five words; a
+shorter question or answer is one run of its own length.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.words import Words, shingles, word_slices
+from tillstar.llm.words import SHINGLE_WORDS, Words, shingles, word_slices
 
 K1, B = 1.2, 0.75
 #: Least share of an item's own BM25 score, and of its question's and answer's word runs.
@@ -36,7 +37,7 @@ class ItemIndex:
         words = [np.concatenate(pair) for pair in zip(questions, answers, strict=True)]
         self.ids = np.array(ids)
         self.stride = max(len(w) for w in words)
-        self.parts = [(_runs(q), _runs(a)) for q, a in zip(questions, answers, strict=True)]
+        self.parts = [[(min(len(part), SHINGLE_WORDS), _runs(part)) for part in pair] for pair in zip(questions, answers, strict=True)]
         counted = [np.unique(w, return_counts=True) for w in words]
         self.terms, spread = np.unique(np.concatenate([t for t, _ in counted]), return_counts=True)
         rarity = np.log1p((len(ids) - spread + 0.5) / (spread + 0.5))
@@ -82,13 +83,15 @@ class ItemIndex:
             i = int(np.searchsorted(starts, passage, side="right")) - 1
             begin = (passage - starts[i]) * self.stride
             held = words.of(i)[begin : begin + 2 * self.stride]
-            ordered, found = np.sort(held), None
+            ordered, found = np.sort(held), {}
             for item in range(block * BLOCK_ITEMS, min(len(self.ids), (block + 1) * BLOCK_ITEMS)):
                 terms, weights = self.items[item]
                 score = weights[_among(terms, ordered)].sum()
                 if score >= SCORE:
-                    found = _runs(held) if found is None else found
-                    question, answer = (_among(part, found).mean() if len(part) else 1.0 for part in self.parts[item])
+                    for size, _ in self.parts[item]:
+                        if size and size not in found:
+                            found[size] = _runs(held, size)
+                    question, answer = (_among(part, found[size]).mean() if size else 1.0 for size, part in self.parts[item])
                     if question >= OVERLAP and answer >= OVERLAP:
                         yield i, int(self.ids[item]), float(score), float(question), float(answer)
 
@@ -98,8 +101,10 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    return np.unique(shingles(Words(0, words, np.array([0, len(words)]))).hashes)
+def _runs(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted hashes of all runs of ``size`` words; fewer words are one run."""
+    size = min(size, len(words))
+    return np.unique(shingles(Words(0, words, np.array([0, len(words)])), size).hashes) if size else np.zeros(0, np.uint64)
 
 
 def build_indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> Iterator[ItemIndex]:
