@@ -100,18 +100,18 @@ def test_dictionary_dimension_versions_and_as_of(spark):
     assert on_day == {1, 2}
 
 
-def test_linking_a_hot_key_in_ranges_matches_one_window(spark, monkeypatch):
-    from tillstar.operators import keys as keys_module
-    from tillstar.operators import scd2 as scd2_module
+def test_linking_a_hot_key_matches_one_window(spark):
+    from pyspark.sql import Window
+
+    from tillstar.operators.scd2 import OPEN_END, link_versions
 
     # One key holds most versions; made-up rows for the test.
     rows = [(i, 1 if i % 10 else 2 + i % 3, dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(1, 400)]
     chain = spark.createDataFrame(rows, "id long, k long, start_ts date")
-    expected = sorted(tuple(r) for r in scd2_module.link_versions(chain, ["k"]).collect())
-    monkeypatch.setattr(scd2_module, "SMALL_INPUT_ROWS", 0)
-    monkeypatch.setattr(keys_module, "_default_buckets", lambda df: 7)
-    got = sorted(tuple(r) for r in scd2_module.link_versions(chain, ["k"]).collect())
-    assert got == expected
+    after = F.lead("start_ts").over(Window.partitionBy("k").orderBy("id"))
+    expected = chain.select("*", F.coalesce(after, F.lit(OPEN_END)), after.isNull())
+    got = sorted(tuple(r) for r in link_versions(chain.repartition(5), ["k"]).collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
     assert sum(1 for r in got if r[4]) == 4
 
 

@@ -53,6 +53,14 @@ def batch_wh(spark, small_dir):
     return incremental_load(spark, raw, scratch_root(spark, "test-incremental"))
 
 
+def test_runs_of_several_deliveries_equal_single_ones(spark, small_dir, batch_wh):
+    raw = spark.read.parquet(f"{small_dir}/raw_receipts.parquet")
+    single = incremental_load(spark, raw, scratch_root(spark, "test-single"), catch_up=1)
+    for name in ["raw", "valid", "errors", "sales", "facts", "mart"] + star.ALL_DICTIONARIES + list(star.DIMENSIONS):
+        assert rows(single.table(name)) == rows(batch_wh.table(name)), name
+    assert len({r["start_ts"] for r in single.table("dim_branch").collect()}) > 2
+
+
 def test_incremental_equals_full(full_wh, batch_wh):
     assert rows(batch_wh.mart()) == rows(full_wh.mart())
     for layer in ["valid", "errors", "sales", "facts"]:

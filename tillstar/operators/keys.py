@@ -1,155 +1,64 @@
-"""Dense surrogate keys and get-or-create dictionaries.
-
-``assign_ids`` numbers rows ``start + 1, start + 2, ...`` in the order of
-some columns without moving all rows into one partition: rows are split
-into buckets by approximate quantiles of the first order column, each bucket
-is counted, the (bucket-count sized) table of cumulative offsets is
-broadcast, and rows are numbered within their bucket. Ids are therefore
-dense, unique and increase with the order columns, independent of how the
-input is partitioned or read.
-
-The input is scanned three times (quantiles, bucket counts, numbering), so
-callers pass stored or persisted data, not a long lineage.
+"""Dense surrogate keys.
+
+``number_rows`` numbers rows ``start + 1, start + 2, ...`` in the order of
+some columns, whatever their types, with one plan for every size. Rows are
+dealt into ranges of the order and land sorted within their range, each with
+its place there. One small aggregate counts the ranges; the running total of
+these counts gives the first id of every range, and a row's id is that plus
+its place. No task sees more than one range, and ids depend neither on how
+the input is partitioned nor on which tasks are repeated.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PROXY = "_order_proxy"
-_BUCKET = "_order_bucket"
+from tillstar.sources.layers import landed
 
+_PLACE = "_place"
+# monotonically_increasing_id holds the partition above this bit and the row's place within it below.
+_PLACE_BITS = 33
 
-def _numeric_proxy(df: DataFrame, name: str) -> Column | None:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                          T.DoubleType, T.DecimalType)):
-        return c.cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        origin = F.lit("1970-01-01 00:00:00").cast(dtype.simpleString())
-        return F.timestamp_diff("MICROSECOND", origin, c).cast("double")
-    return None
 
+def number_rows(
+    df: DataFrame, order_cols: list[str], starts: dict | None = None, group_col: str | None = None, id_col: str = "id"
+) -> tuple[DataFrame, dict]:
+    """Add ``id_col`` = largest earlier id + rank of the row by ``order_cols``; returns the last ids too.
 
-def id_ranges(df: DataFrame, col: str, out: str, buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the approximate-quantile range of numeric ``col`` (0 .. buckets-1).
-
-    Ranges follow the order of ``col``, so rows of one range are contiguous
-    in that order; the cut points come from one ``approxQuantile`` pass and
-    are fixed in the plan, so a retried task lands rows in the same range.
-    """
-    buckets = buckets or _default_buckets(df)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, 1.0 / (10 * buckets)) if buckets > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c not in (float("-inf"), float("inf"))}) + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0.0))
-    tmp = f"{out}_value"
-    bucketizer = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
-    return bucketizer.transform(df.withColumn(tmp, F.col(col).cast("double"))).drop(tmp)
-
-
-def _default_buckets(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
-# Inputs with at most this many rows are numbered in one task, which is
-# cheaper than the bucketed plan; the bound is checked, never assumed.
-SMALL_INPUT_ROWS = 100_000
-
-
-def assign_ids(
-    df: DataFrame,
-    order_cols: list[str],
-    start: int = 0,
-    id_col: str = "id",
-    buckets: int | None = None,
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Add ``id_col`` = ``start`` + rank of the row by ``order_cols`` (1 first).
-
-    The order columns must identify rows uniquely for the ids to be
-    deterministic. Nulls sort first. An input proven to hold at most
-    ``SMALL_INPUT_ROWS`` rows is numbered with one window in one task;
-    larger inputs use the bucketed plan described above. ``max_rows`` is a
-    bound the caller has already proven (for example the row count of the
-    batch the input derives from); it saves the check.
-    """
-    buckets = buckets or _default_buckets(df)
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    small = max_rows is not None and max_rows <= SMALL_INPUT_ROWS
-    if small or df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        # Bounded by the check above, so one partition is safe.
-        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    proxy = _numeric_proxy(df, order_cols[0])
-
-    if proxy is None or buckets <= 1:
-        bucketed = df.withColumn(_BUCKET, F.lit(0.0))
-    else:
-        with_proxy = df.withColumn(_PROXY, F.coalesce(proxy, F.lit(float("-inf"))))
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = with_proxy.approxQuantile(_PROXY, probs, 1.0 / (10 * buckets))
-        splits = [float("-inf")] + sorted({c for c in cuts if c not in (float("-inf"), float("inf"))}) + [float("inf")]
-        if len(splits) < 3:
-            bucketed = df.withColumn(_BUCKET, F.lit(0.0))
-        else:
-            bucketizer = Bucketizer(
-                splits=splits, inputCol=_PROXY, outputCol=_BUCKET, handleInvalid="keep"
-            )
-            bucketed = bucketizer.transform(with_proxy).drop(_PROXY)
-
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: a proven, small size, so the offsets are broadcast.
-    offsets = counts.select(
-        _BUCKET, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(_BUCKET).orderBy(*order)
-    return (
-        bucketed.withColumn("_rank", F.row_number().over(within))
-        .join(F.broadcast(offsets), _BUCKET)
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_rank")).cast("long"))
-        .drop(_BUCKET, "_offset", "_rank")
-    )
-
-
-def assign_group_ids(
-    df: DataFrame,
-    group_col: str,
-    order_cols: list[str],
-    starts: dict,
-    id_col: str = "id",
-) -> DataFrame:
-    """Like :func:`assign_ids`, with a separate id sequence per value of ``group_col``.
-
-    ``starts`` maps a group to its largest stored id (missing groups start
-    at 0). Groups are few (the dictionaries or dimensions of a warehouse);
-    each group is numbered on its own with the bounded or bucketed plan.
+    With ``group_col`` every group has an id sequence of its own. ``starts``
+    maps a group (None without groups) to its largest stored id, 0 if it is
+    missing. Groups are few, such as the dictionaries of a warehouse, and not
+    null. Nulls sort first. Rows equal in all order columns get different ids
+    in no fixed order.
     """
-    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        # Bounded by the check above: one window per group, one job in all.
-        pairs = [x for g, v in starts.items() for x in (F.lit(g), F.lit(int(v)))]
-        start = F.coalesce(F.element_at(F.create_map(*pairs), F.col(group_col)), F.lit(0)) if pairs else F.lit(0)
-        order = [F.col(c).asc_nulls_first() for c in order_cols]
-        rank = F.row_number().over(Window.partitionBy(group_col).orderBy(*order))
-        return df.withColumn(id_col, (start + rank).cast("long"))
-    groups = [r[0] for r in df.select(group_col).distinct().collect()]
-    out = None
-    for g in groups:
-        part = assign_ids(df.filter(F.col(group_col) == F.lit(g)), order_cols, int(starts.get(g, 0)), id_col)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
-    return out
+    keys = ([group_col] if group_col else []) + order_cols
+    order = [F.col(c).asc_nulls_first() for c in keys]
+    rows = landed(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_PLACE, F.monotonically_increasing_id()))
+    part = F.shiftright(_PLACE, _PLACE_BITS)
+    group = F.col(group_col) if group_col else F.lit(None).cast("string")
+    # One row per range, and one more for each group.
+    sizes = rows.groupBy(part.alias("part"), group.alias("group")).agg(F.count(F.lit(1)).alias("rows"), F.min(_PLACE).alias("first")).collect()
+    last, offsets = dict(starts or {}), []
+    for r in sorted(sizes, key=lambda r: r["first"]):
+        before = int(last.get(r["group"], 0))
+        offsets.append({"_part": r["part"], "_group": r["group"], "_offset": before + 1 - r["first"]})
+        last[r["group"]] = before + r["rows"]
+    rows_of = F.from_json(F.lit(json.dumps(offsets)), "array<struct<_part: long, _group: string, _offset: long>>")
+    table = df.sparkSession.range(1).select(F.inline(rows_of))
+    match = part == F.col("_part")
+    if group_col:
+        match = match & (F.col(group_col) == F.col("_group"))
+    numbered = rows.join(F.broadcast(table), match).withColumn(id_col, F.col(_PLACE) + F.col("_offset"))
+    return numbered.select(*[c for c in df.columns if c != id_col], id_col), last
+
+
+def assign_ids(df: DataFrame, order_cols: list[str], start: int = 0, id_col: str = "id") -> DataFrame:
+    """Add ``id_col`` = ``start`` + rank of the row by ``order_cols`` (1 first); see :func:`number_rows`."""
+    return number_rows(df, order_cols, {None: start}, id_col=id_col)[0]
 
 
 def max_ids(df: DataFrame, group_col: str, id_col: str = "id") -> dict:
@@ -168,27 +77,3 @@ def max_id(df: DataFrame | None, id_col: str = "id") -> int:
 def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Join condition equating ``cols`` of two frames, treating null as equal to null."""
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def get_or_create(
-    existing: DataFrame,
-    batch: DataFrame,
-    key_cols: list[str],
-    order_col: str,
-    id_col: str = "id",
-) -> tuple[DataFrame, DataFrame]:
-    """Extend a dictionary with the batch's new key values.
-
-    Returns ``(dictionary, new_entries)``. Each distinct value of
-    ``key_cols`` in ``batch`` that is not yet in ``existing`` gets the next
-    id, in order of its first row by ``order_col``; stored entries keep their
-    ids, so loading the same batch again adds nothing. Matching is exact.
-    The batch is reduced to one row per value with a partial aggregation
-    before anything is shuffled, so a hot value costs no more than a cold one.
-    """
-    firsts = batch.groupBy(*key_cols).agg(F.min(order_col).alias("_first"))
-    known = existing.select(*key_cols)
-    new = firsts.join(known, null_safe_match(firsts, known, key_cols), "left_anti")
-    numbered = assign_ids(new, ["_first"] + key_cols, max_id(existing, id_col), id_col)
-    new_entries = numbered.select(id_col, *key_cols)
-    return existing.unionByName(new_entries), new_entries

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import parsing
+from tillstar.functions.reuse import built_once
 from tillstar.functions.text import fit_char, fit_varchar
 from tillstar.operators.keys import null_safe_match
 
@@ -74,15 +75,25 @@ def annotate(raw: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:
     parse, ``null_column`` for the first null field and ``null_fields`` for
     the number of null fields.
     """
-    # Three projections: the costly pieces of each parse (shape test, raw
-    # parse), then one value and one state column per field, then the first
-    # failure from those columns. No regex or cast is evaluated twice.
+    for columns in _annotations(tuple(fields), tuple(keep)):
+        raw = raw.select(*columns)
+    return raw
+
+
+@built_once
+def _annotations(fields: tuple[Field, ...], keep: tuple[str, ...]) -> list[list[Column]]:
+    """The projections of :func:`annotate`, applied one after the other.
+
+    Three of them: the costly pieces of each parse (shape test, raw parse), then
+    one value and one state column per field, then the first failure from those
+    columns. No regex or cast is evaluated twice.
+    """
     parsed = [f for f in fields if f.parsed]
+    kept, raw = [F.col(c) for c in keep], [F.col(f.name) for f in fields]
     pieces = []
     for f in parsed:
         for name, expr in parsing.PARSERS[f.kind].parts(F.col(f.name)).items():
             pieces.append(expr.alias(f"_p_{f.name}_{name}"))
-    prepared = raw.select(*keep, *[F.col(f.name) for f in fields], *pieces)
     values = []
     for f in fields:
         if f.parsed:
@@ -93,7 +104,6 @@ def annotate(raw: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:
         else:
             value, _ = typed_column(f, F.col(f.name))
             values.append(value.alias(f"_v_{f.name}"))
-    staged = prepared.select(*keep, *[F.col(f.name) for f in fields], *values)
 
     def first_failure(make) -> Column:
         cols = [F.when(F.col(f"_s_{f.name}").isNotNull(), make(f)) for f in parsed]
@@ -103,8 +113,7 @@ def annotate(raw: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:
 
     null_column = _first_non_null([F.when(F.col(f.name).isNull(), F.lit(f.name)) for f in fields])
     null_fields = reduce(lambda a, b: a + b, [F.col(f.name).isNull().cast("int") for f in fields])
-    return staged.select(
-        *keep,
+    outcome = [
         *[F.col(f"_v_{f.name}").alias(f.name) for f in fields],
         *[F.col(f.name).alias(f"raw_{f.name}") for f in parsed],
         first_failure(lambda f: F.col(f"_s_{f.name}")).alias("cast_state"),
@@ -113,7 +122,8 @@ def annotate(raw: DataFrame, fields: list[Field], keep: list[str]) -> DataFrame:
         first_failure(lambda f: F.col(f.name)).alias("cast_value"),
         null_column.alias("null_column"),
         null_fields.cast("int").alias("null_fields"),
-    )
+    ]
+    return [kept + raw + pieces, kept + raw + values, kept + outcome]
 
 
 def mark_first_wins(
@@ -128,12 +138,17 @@ def mark_first_wins(
     ``candidates`` must be unique in ``order_col``. Returns the candidates
     with a boolean ``flag`` column.
     """
+    winners = first_rows(candidates, key, order_col, stored_keys).withColumn(flag, F.lit(True))
+    return candidates.join(winners, order_col, "left").fillna(False, subset=[flag])
+
+
+def first_rows(candidates: DataFrame, key: str, order_col: str, stored_keys: DataFrame | None = None) -> DataFrame:
+    """``order_col`` of the earliest candidate of every key that ``stored_keys`` does not hold."""
     firsts = candidates.groupBy(key).agg(F.min(order_col).alias("_first"))
     if stored_keys is not None:
         stored = stored_keys.select(key)
         firsts = firsts.join(stored, null_safe_match(firsts, stored, [key]), "left_anti")
-    winners = firsts.select(F.col("_first").alias(order_col), F.lit(True).alias(flag))
-    return candidates.join(winners, order_col, "left").fillna(False, subset=[flag])
+    return firsts.select(F.col("_first").alias(order_col))
 
 
 def validate(
@@ -175,23 +190,22 @@ def finish_validation(
 ) -> DataFrame:
     """Outcomes and diagnostics for rows from :func:`annotate_for_validation`."""
     is_candidate = F.col("cast_state").isNull() & F.col("null_column").isNull()
-    marked = mark_first_wins(
-        annotated.filter(is_candidate).select(order_col, key),
-        key, order_col, stored_keys, flag="_kept",
-    ).select(order_col, "_kept")
-    out = annotated.join(marked, order_col, "left")
+    winners = first_rows(annotated.filter(is_candidate).select(order_col, key), key, order_col, stored_keys)
+    out = annotated.join(winners.withColumn("_kept", F.lit(True)), order_col, "left")
     state = (
         F.when(F.col("cast_state").isNotNull(), F.col("cast_state"))
         .when(F.col("null_column").isNotNull(), F.lit(parsing.NOT_NULL_VIOLATION))
-        .when(~F.col("_kept"), F.lit(parsing.UNIQUE_VIOLATION))
+        .when(F.col("_kept").isNull(), F.lit(parsing.UNIQUE_VIOLATION))
     )
     out = out.withColumn("sql_state", state).withColumn(
         "outcome", F.when(F.col("sql_state").isNull(), F.lit("valid")).otherwise(F.lit("error"))
     )
-    return _with_diagnostics(out, key, relation).drop("_kept")
+    return out.select("*", *_diagnostics(key, relation)).drop("_kept")
 
 
-def _with_diagnostics(df: DataFrame, key: str, relation: str) -> DataFrame:
+@built_once
+def _diagnostics(key: str, relation: str) -> list[Column]:
+    """Message, detail, hint and context of a rejected row."""
     s = F.col("sql_state")
     quoted_value = F.concat(F.lit('"'), F.col("cast_value"), F.lit('"'))
     message = (
@@ -216,13 +230,12 @@ def _with_diagnostics(df: DataFrame, key: str, relation: str) -> DataFrame:
         .when(F.col("null_column").isNotNull(), F.concat(F.lit("checking column "), F.col("null_column")))
         .when(s.isNotNull(), F.lit(f"checking unique key {key}"))
     )
-    return df.select(
-        "*",
+    return [
         F.when(s.isNotNull(), message).alias("message"),
         detail.alias("detail"),
         F.lit(None).cast("string").alias("hint"),
         context.alias("context"),
-    )
+    ]
 
 
 def duplicate_keys(df: DataFrame, key_cols: list[str], count_col: str = "rows_with_key") -> DataFrame:

@@ -14,8 +14,9 @@ The merge rule, applied to changes taken in order:
 Because an equal change never adds a version, the versions added by a batch
 are exactly the first occurrence of each new ``(key, attributes)``. So the
 merge is set-based: one partial aggregation to first occurrences, an anti
-join against stored versions, dense ids in change order, and a window over
-the new versions and the open versions of the keys they touch. Closed
+join against stored versions, dense ids in change order, and a join of each
+version to its successor among the new versions and the open versions of the
+keys they touch. Closed
 versions and untouched keys pass through unchanged. Attributes compare
 exactly and null-safely.
 """
@@ -25,14 +26,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import OPEN_END
-from tillstar.operators.keys import (
-    SMALL_INPUT_ROWS, assign_group_ids, assign_ids, id_ranges, max_id, max_ids, null_safe_match,
-)
+from tillstar.operators.keys import assign_ids, max_id, max_ids, null_safe_match, number_rows
 
 
 def empty_dimension(spark: SparkSession, key: str, attrs: list[str]) -> DataFrame:
@@ -62,7 +61,6 @@ def scd2_merge(
     as_of: Column | dt.date,
     group: str | None = None,
     last_id: int | None = None,
-    max_changes: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` into the dimension ``dim``.
 
@@ -72,9 +70,8 @@ def scd2_merge(
     unknown member). New versions get ids after the largest stored id, in
     change order; with ``group`` (one of the key columns) every group keeps
     its own id sequence, so several dimensions can be merged in one pass.
-    ``last_id`` (the largest stored id, when the caller keeps it) and
-    ``max_changes`` (a proven bound on the number of changes) save a scan
-    and a size check. Returns ``(dimension, new_versions)``.
+    ``last_id`` (the largest stored id, when the caller keeps it) saves a
+    scan. Returns ``(dimension, new_versions)``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
@@ -89,9 +86,9 @@ def scd2_merge(
     order = [f"_o_{c}" for c in order_cols] + keys
     if group is None:
         start = max_id(dim) if last_id is None else last_id
-        new = assign_ids(new, order, start, max_rows=max_changes)
+        new = assign_ids(new, order, start)
     else:
-        new = assign_group_ids(new, group, order, max_ids(dim, group))
+        new, _ = number_rows(new, order, max_ids(dim, group), group)
     new = new.select("id", *cols, "start_ts")
 
     is_open = F.col("is_current").eqNullSafe(True)
@@ -99,46 +96,26 @@ def scd2_merge(
     open_versions = dim.filter(is_open)
     settled = dim.filter(~is_open).unionByName(open_versions.join(touched, keys, "left_anti"))
     chain = open_versions.join(touched, keys, "left_semi").select("id", *cols, "start_ts").unionByName(new)
-    bound = None if max_changes is None else 2 * max_changes
-    return settled.unionByName(link_versions(chain, keys, bound)).select(*dim.columns), new
+    return settled.unionByName(link_versions(chain, keys)).select(*dim.columns), new
 
 
-def link_versions(chain: DataFrame, keys: list[str], max_rows: int | None = None) -> DataFrame:
+def link_versions(chain: DataFrame, keys: list[str]) -> DataFrame:
     """Set ``end_ts`` and ``is_current`` along each key's versions in id order.
 
     A version ends where the key's next version starts; the last one is open
-    until 2999-01-01 and current. A bounded input (at most
-    ``SMALL_INPUT_ROWS`` rows, proven by ``max_rows`` or checked) uses one
-    window per key. A larger one is split into id ranges so that a key with
-    a huge number of versions is spread over many tasks: versions are linked
-    within their (key, range), and the last version of a range is linked to
-    the first version of the key's next non-empty range through a table with
-    at most one row per (key, range).
+    until 2999-01-01 and current. Versions get a position in the order of key
+    and id, and each is joined to the one after it, so a key with a huge
+    number of versions is spread like any other.
     """
-    small = max_rows is not None and max_rows <= SMALL_INPUT_ROWS
-    if small or chain.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        by_key = Window.partitionBy(*keys).orderBy("id")
-        return chain.select(
-            "*",
-            F.coalesce(F.lead("start_ts").over(by_key), F.lit(OPEN_END)).alias("end_ts"),
-            F.lead("id").over(by_key).isNull().alias("is_current"),
-        )
-    ranged = id_ranges(chain, "id", "_range")
-    in_range = Window.partitionBy(*keys, "_range").orderBy("id")
-    linked = ranged.select(
-        "*", F.lead("start_ts").over(in_range).alias("_next_start"), F.lead("id").over(in_range).alias("_next_id"))
-    heads = ranged.groupBy(*keys, "_range").agg(F.min(F.struct("id", "start_ts")).alias("_head"))
-    by_range = Window.partitionBy(*keys).orderBy("_range")
-    after = heads.select(
-        *keys, "_range",
-        F.lead("_head.start_ts").over(by_range).alias("_after_start"),
-        F.lead("_head.id").over(by_range).alias("_after_id"),
-    )
-    out = linked.join(after, [*keys, "_range"], "left")
-    return out.select(
+    placed = assign_ids(chain, [*keys, "id"], id_col="_position")
+    after = placed.select(*[F.col(k).alias(f"_next_{k}") for k in keys], (F.col("_position") - 1).alias("_before"),
+                          F.col("start_ts").alias("_next_start"))
+    same_key = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_next_{k}") for k in keys])
+    linked = placed.join(after, (F.col("_position") == F.col("_before")) & same_key, "left")
+    return linked.select(
         *chain.columns,
-        F.coalesce("_next_start", "_after_start", F.lit(OPEN_END)).alias("end_ts"),
-        (F.col("_next_id").isNull() & F.col("_after_id").isNull()).alias("is_current"),
+        F.when(F.col("_before").isNull(), F.lit(OPEN_END)).otherwise(F.coalesce("_next_start", F.lit(OPEN_END))).alias("end_ts"),
+        F.col("_before").isNull().alias("is_current"),
     )
 
 

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import (
-    DAY_ATTRIBUTES, combine_date_time, date_key, epoch_seconds, from_epoch_seconds,
+    DAY_ATTRIBUTES, OPEN_END, combine_date_time, date_key, epoch_seconds, from_epoch_seconds,
 )
 from tillstar.functions.money import MART_DECIMALS, sales_measures, to_decimal
-from tillstar.operators.keys import assign_group_ids, assign_ids, max_ids, null_safe_match
+from tillstar.functions.reuse import built_once
+from tillstar.operators.keys import null_safe_match, number_rows
 from tillstar.operators.scd2 import scd2_merge
 
 # Label dictionaries keyed by a single label column.
@@ -34,6 +35,9 @@ DIMENSIONS = {
     "dim_payment": ("payment_id", ["payment"]),
 }
 
+# The parts of stored facts.
+YEAR = "year"
+
 NDS_SALES_COLUMNS = [
     "src_seq", "invoice_id", "branch_id", "customer_type", "gender", "product_line", "payment",
     "datetime", "unit_price", "quantity", "rating",
@@ -58,7 +62,8 @@ def label_firsts(valid: DataFrame) -> DataFrame:
     """First arrival of every label and (branch, city) pair, in one pass over the sales.
 
     One row per (kind, value): ``kind`` names the dictionary, ``branch`` and
-    ``label`` hold the value, ``first_seq`` its earliest ``src_seq``. Each
+    ``label`` hold the value, ``first_seq`` its earliest ``src_seq`` and
+    ``since`` the day on which that row was delivered. Each
     sale is expanded into its five labels in one scan, and the aggregate
     reduces each hot label map-side before anything is shuffled.
     """
@@ -69,8 +74,9 @@ def label_firsts(valid: DataFrame) -> DataFrame:
     entries = [entry("branch", F.col("branch"), F.col("city"))] + [
         entry(name, no_branch, F.col(name)) for name in LABEL_DICTIONARIES
     ]
-    stacked = valid.select("src_seq", F.inline(F.array(*entries)))
-    return stacked.groupBy("kind", "branch", "label").agg(F.min("src_seq").alias("first_seq"))
+    stacked = valid.withColumn("since", F.to_date("loaded_at")).select("src_seq", "since", F.inline(F.array(*entries)))
+    return stacked.groupBy("kind", "branch", "label").agg(F.min(F.struct("src_seq", "since")).alias("seen")).select(
+        "kind", "branch", "label", F.col("seen.src_seq").alias("first_seq"), "seen.since")
 
 
 def branch_labels(branch: DataFrame, city: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def nds_sales(valid: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame
     for name in LABEL_DICTIONARIES:
         d = dictionaries[name].select(F.col("id").alias(f"_{name}_id"), name)
         out = out.join(d, name).drop(name).withColumnRenamed(f"_{name}_id", name)
-    return out.select(*NDS_SALES_COLUMNS)
+    return out.select("id", *NDS_SALES_COLUMNS)
 
 
 def snowflake_join(sales: DataFrame, dictionaries: dict[str, DataFrame]) -> DataFrame:
@@ -140,6 +146,11 @@ def star_join(facts: DataFrame, calendar: DataFrame, dims: dict[str, DataFrame])
 
 def wide_view(star: DataFrame, tax_rate: float = 5) -> DataFrame:
     """The 46-column wide sales view: time parts, calendar attributes, labels, measures."""
+    return star.select(*_wide_columns(tax_rate))
+
+
+@built_once
+def _wide_columns(tax_rate: float) -> list[Column]:
     m = sales_measures(F.col("unit_price"), F.col("quantity"), tax_rate)
     epoch = epoch_seconds(F.col("datetime"))
     cols = {
@@ -157,11 +168,16 @@ def wide_view(star: DataFrame, tax_rate: float = 5) -> DataFrame:
         **m,
         "rating": F.col("rating"),
     }
-    return star.select(*[cols[c].alias(c) for c in WIDE_COLUMNS])
+    return [cols[c].alias(c) for c in WIDE_COLUMNS]
 
 
 def mart_projection(wide: DataFrame) -> DataFrame:
     """Mart types: timestamp ``datetime``, long id and epoch, rounded decimals."""
+    return wide.select(*_mart_columns())
+
+
+@built_once
+def _mart_columns() -> list[Column]:
     cols = []
     for c in MART_COLUMNS:
         if c == "datetime":
@@ -172,7 +188,7 @@ def mart_projection(wide: DataFrame) -> DataFrame:
             cols.append(to_decimal(F.col(c), MART_DECIMALS[c]).alias(c))
         else:
             cols.append(F.col(c))
-    return wide.select(*cols)
+    return cols
 
 
 # Storage shapes ---------------------------------------------------------------
@@ -180,12 +196,14 @@ def mart_projection(wide: DataFrame) -> DataFrame:
 # dimensions as one table with a ``dimension`` column, so that a load step
 # writes once instead of once per dictionary or dimension.
 
-ENTRY_COLUMNS = ["kind", "id", "label", "branch", "city_id"]
 VERSION_COLUMNS = ["dimension", "id", "key_id", "branch", "label", "start_ts", "end_ts", "is_current"]
 
 
 def stack_entries(entries: dict[str, DataFrame]) -> DataFrame:
-    """Dictionary entries of every kind in one frame: ``kind, id, label, branch, city_id``."""
+    """Dictionary entries of every kind in one frame: ``kind, id, label, branch, city_id, since``.
+
+    ``since`` is the day that brought an entry, null where it is not known.
+    """
     parts = []
     for name, df in entries.items():
         if name == "branch":
@@ -197,7 +215,7 @@ def stack_entries(entries: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.withColumn("since", F.lit(None).cast("date"))
 
 
 def unstack_entries(stacked: DataFrame) -> dict[str, DataFrame]:
@@ -239,44 +257,55 @@ def unstack_dimensions(stacked: DataFrame) -> dict[str, DataFrame]:
 # from entries to versions, instead of one small job per table.
 
 
-def new_entries(entries: DataFrame, firsts: DataFrame) -> DataFrame:
-    """New dictionary entries (stacked shape) for a batch's label firsts.
+def new_entries(entries: DataFrame, firsts: DataFrame, last_ids: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """New dictionary entries (stacked shape) for a batch's label firsts, and the last id of every kind.
 
-    Labels and cities are numbered first (each kind after its largest
-    stored id, in order of first arrival); branch pairs then get the ids of
-    their cities, including cities created by this batch.
+    A branch entry is a code with its city, so new cities come from the same
+    firsts. Every kind is numbered after its largest stored id, in order of
+    first arrival; branch entries then get the ids of their cities, including
+    cities created by this batch.
+    """
+    cities = firsts.filter("kind = 'branch'").groupBy("label").agg(F.min(F.struct("first_seq", "since")).alias("seen"))
+    cities = cities.select(F.lit("city").alias("kind"), F.lit(None).cast("string").alias("branch"), "label", "seen.*")
+    candidates = firsts.unionByName(cities)
+    labels = entries.filter("kind = 'city'").select(F.col("id").alias("city_id"), F.col("label").alias("city"))
+    known = entries.join(labels, "city_id", "left").select("kind", "branch", F.coalesce("label", "city").alias("label"))
+    fresh = candidates.join(known, null_safe_match(candidates, known, ["kind", "branch", "label"]), "left_anti")
+    numbered, last = number_rows(fresh, ["first_seq", "branch", "label"], last_ids, "kind")
+    new_cities = numbered.filter("kind = 'city'").select(F.col("id").alias("city_id"), F.col("label").alias("city"))
+    of_branch = F.when(F.col("kind") == "branch", F.col("label"))
+    placed = numbered.withColumn("city", of_branch).join(labels.unionByName(new_cities), "city", "left")
+    label = F.when(F.col("kind") != "branch", F.col("label"))
+    return placed.select("kind", "id", label.alias("label"), "branch", "city_id", "since"), last
+
+
+def stacked_changes(entries: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """Dictionary entries as changes of their dimension: ``dimension, key_id, branch, label, since``.
+
+    All of ``entries``, or only those in ``of``, whose cities are among ``entries``.
     """
-    starts = max_ids(entries, "kind")
-    pairs = firsts.filter(F.col("kind") == "branch").select("branch", F.col("label").alias("city"), "first_seq")
-    cities = pairs.groupBy(F.col("city").alias("label")).agg(F.min("first_seq").alias("first_seq")).select(
-        F.lit("city").alias("kind"), "label", "first_seq")
-    labels = firsts.filter(F.col("kind") != "branch").select("kind", "label", "first_seq")
-    candidates = cities.unionByName(labels)
-    known = entries.filter(F.col("kind") != "branch").select("kind", "label")
-    fresh = candidates.join(known, null_safe_match(candidates, known, ["kind", "label"]), "left_anti")
-    numbered = assign_group_ids(fresh, "kind", ["first_seq", "label"], starts).select(
-        "kind", "id", "label", F.lit(None).cast("string").alias("branch"), F.lit(None).cast("long").alias("city_id"))
-    city_ids = entries.filter(F.col("kind") == "city").select("id", "label").unionByName(
-        numbered.filter(F.col("kind") == "city").select("id", "label"))
-    with_ids = pairs.join(city_ids.select(F.col("id").alias("city_id"), F.col("label").alias("city")), "city")
-    known_pairs = entries.filter(F.col("kind") == "branch").select("branch", "city_id")
-    fresh_pairs = with_ids.join(known_pairs, null_safe_match(with_ids, known_pairs, ["branch", "city_id"]), "left_anti")
-    branches = assign_ids(fresh_pairs, ["first_seq", "branch", "city_id"], int(starts.get("branch", 0))).select(
-        F.lit("branch").alias("kind"), "id", F.lit(None).cast("string").alias("label"), "branch", "city_id")
-    return numbered.unionByName(branches)
-
-
-def stacked_changes(entries: DataFrame) -> DataFrame:
-    """Every dictionary entry as a change of its dimension: ``dimension, key_id, branch, label``."""
+    of = entries if of is None else of
     cities = entries.filter(F.col("kind") == "city").select(F.col("id").alias("city_id"), F.col("label").alias("city"))
-    branches = entries.filter(F.col("kind") == "branch").join(cities, "city_id").select(
-        F.lit("dim_branch").alias("dimension"), F.col("id").alias("key_id"), "branch", F.col("city").alias("label"))
-    labels = entries.filter(F.col("kind").isin(LABEL_DICTIONARIES)).select(
+    branches = of.filter(F.col("kind") == "branch").join(cities, "city_id").select(
+        F.lit("dim_branch").alias("dimension"), F.col("id").alias("key_id"), "branch", F.col("city").alias("label"), "since")
+    labels = of.filter(F.col("kind").isin(LABEL_DICTIONARIES)).select(
         F.concat(F.lit("dim_"), F.col("kind")).alias("dimension"), F.col("id").alias("key_id"),
-        F.lit(None).cast("string").alias("branch"), "label")
+        F.lit(None).cast("string").alias("branch"), "label", "since")
     return branches.unionByName(labels)
 
 
+def first_versions(new: DataFrame, entries: DataFrame, offsets: dict[str, int], as_of: dt.date | None) -> DataFrame:
+    """The first version of each ``new`` dictionary entry, starting at ``as_of`` or else when the entry was delivered.
+
+    Entries are numbered without gaps, so a version's id is its entry's id plus
+    its dimension's ``offsets``: the versions that earlier label changes added.
+    """
+    offset = F.coalesce(*[F.when(F.col("dimension") == name, F.lit(n)) for name, n in offsets.items()])
+    return stacked_changes(entries, new).select(
+        "dimension", (F.col("key_id") + offset).cast("long").alias("id"), "key_id", "branch", "label",
+        (F.col("since") if as_of is None else F.lit(as_of)).alias("start_ts"), F.lit(OPEN_END).alias("end_ts"), F.lit(True).alias("is_current"))
+
+
 def merge_stacked_dimensions(versions: DataFrame, entries: DataFrame, as_of: dt.date) -> DataFrame:
     """All five dimensions merged with every dictionary entry in one pass."""
     merged, _ = scd2_merge(
@@ -296,8 +325,8 @@ def stacked_resolver(versions: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def stacked_fact_rows(sales: DataFrame, resolver: DataFrame) -> DataFrame:
-    """Facts without ids from normalized sales and the stacked resolver."""
-    out = sales.withColumn("date", date_key(F.col("datetime")))
+    """Facts from normalized sales and the stacked resolver, with the year of the sale."""
+    out = sales.withColumn("date", date_key(F.col("datetime"))).withColumn(YEAR, F.year("datetime"))
     sources = {
         "dim_branch": "branch_id",
         "dim_customer_type": "customer_type",
@@ -309,4 +338,4 @@ def stacked_fact_rows(sales: DataFrame, resolver: DataFrame) -> DataFrame:
         r = resolver.filter(F.col("dimension") == name).select(
             F.col("key_id").alias(sources[name]), F.col("version").alias(f"_{key}"))
         out = out.join(r, sources[name]).drop(sources[name]).withColumnRenamed(f"_{key}", key)
-    return out.select("src_seq", *[c for c in FACT_COLUMNS if c != "id"])
+    return out.select(*FACT_COLUMNS, "src_seq", YEAR)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fit_char
-from tillstar.operators.keys import assign_ids
+from tillstar.operators.keys import number_rows
 from tillstar.operators.quality import (
     Field, annotate, annotate_for_validation, finish_validation, mark_first_wins, validate,
 )
@@ -100,20 +100,27 @@ def finish_sales(parsed: DataFrame, stored_ids: DataFrame | None = None) -> Data
     return finish_validation(parsed, KEY, ORDER, stored_ids)
 
 
-def valid_rows(validated: DataFrame) -> DataFrame:
-    """The valid table: src_seq, loaded_at, src_file and the 17 typed columns."""
-    return validated.filter(F.col("outcome") == "valid").select(
-        ORDER, "src_file", "loaded_at", *FIELD_NAMES
-    )
+OUTCOME_IDS = {"valid": 0, "error": 0}
 
 
-def error_rows(validated: DataFrame, start_id: int = 0) -> DataFrame:
-    """The error log: rejected rows numbered after ``start_id`` in arrival order."""
-    rejected = validated.filter(F.col("outcome") == "error").select(
-        ORDER, F.col(f"raw_{KEY}").alias(KEY), "sql_state", "message", "detail", "hint", "context",
-        "src_file", "loaded_at",
-    )
-    return assign_ids(rejected, [ORDER], start_id).select(*ERROR_COLUMNS, "src_file", "loaded_at")
+def number_outcomes(validated: DataFrame, last_ids: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Number valid and rejected rows, each on their own, in arrival order after ``last_ids``.
+
+    The frame lands in the shared folder, so the valid and the error table can
+    both be taken from it. Also returns the last id of each outcome.
+    """
+    return number_rows(validated, [ORDER], last_ids or OUTCOME_IDS, "outcome")
+
+
+def valid_rows(numbered: DataFrame) -> DataFrame:
+    """The valid table: src_seq, src_file, loaded_at, the 17 typed columns and the sale's id."""
+    return numbered.filter(F.col("outcome") == "valid").select(ORDER, "src_file", "loaded_at", *FIELD_NAMES, "id")
+
+
+def error_rows(numbered: DataFrame) -> DataFrame:
+    """The error log: rejected rows with their raw invoice id, id and diagnostics."""
+    rejected = numbered.filter(F.col("outcome") == "error").withColumn(KEY, F.col(f"raw_{KEY}"))
+    return rejected.select(*ERROR_COLUMNS, "src_file", "loaded_at")
 
 
 def fitted_key(c):

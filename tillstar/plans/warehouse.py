@@ -4,9 +4,14 @@ A ``Warehouse`` is a set of stored layers under one root folder:
 
 * stage: ``raw`` (delivered text), ``valid`` (typed rows) and ``errors``;
 * normalized: six dictionaries and ``sales``;
-* star: ``calendar``, five type-2 dimensions and ``facts``;
+* star: ``calendar``, five type-2 dimensions and ``facts``, partitioned by year;
 * ``mart``: the 46-column wide table, partitioned by year, sorted by date.
 
+A valid row gets its id during validation and keeps it as normalized sale,
+fact and mart row. A batch publishes only the years that it brings facts of:
+their new folders replace the old ones in the commit record, so readers see
+either the old or the new mart, never a part of both.
+
 ``load_batch`` runs the steps of one delivery in order. Each step reads the
 stored layers before it, writes its output to fresh folders and commits
 them together with its step name, so a load that stops anywhere can be run
@@ -28,12 +33,13 @@ from pyspark.sql import types as T
 
 from tillstar.functions.calendar import CALENDAR_END, CALENDAR_START, build_calendar
 from tillstar.functions.text import fit_char
-from tillstar.operators.keys import assign_ids, max_id
-from tillstar.operators.quality import orphans
+from tillstar.operators.keys import max_ids
 from tillstar.operators.scd2 import empty_dimension
 from tillstar.plans import star
-from tillstar.plans.validation import RAW_COLUMNS, error_rows, finish_sales, parse_sales, valid_rows
+from tillstar.plans.validation import RAW_COLUMNS, error_rows, finish_sales, number_outcomes, parse_sales, valid_rows
 from tillstar.sources.layers import LayerStore
+from tillstar.sources.mart import PARTITION, in_mart_order
+
 
 def _dictionary_schema(name: str) -> T.StructType:
     fields = [T.StructField("id", T.LongType())]
@@ -111,16 +117,18 @@ class Warehouse:
         )
         empties = {"raw": _schema_of(RAW_COLUMNS, string_after=4), "dictionaries": entries.schema}
         for name, schema in empties.items():
-            replaces[name] = (None, schema)
+            replaces[name] = ([], schema)
         self.store.commit(replaces=replaces, steps=["init"])
 
     # One batch -----------------------------------------------------------
 
     def load_batch(
-        self, raw_batch: DataFrame, batch: str, as_of: dt.date, publish: str = "years", through: str = "mart"
+        self, raw_batch: DataFrame, batch: str, as_of: dt.date | None = None, publish: str = "years", through: str = "mart"
     ) -> None:
-        """Load one delivery: raw, validation, dictionaries, sales, dimensions, facts, mart.
+        """Load one batch: raw, validation, dictionaries, sales, dimensions, facts, mart.
 
+        New dimension versions start at ``as_of``, by default on the day that
+        the row which brought them was delivered.
         ``publish`` is ``years`` to rewrite only the mart years that receive
         facts, or ``full`` to rewrite the whole mart. The load ends with the
         layer ``through``; loading the batch again later adds the rest.
@@ -142,20 +150,13 @@ class Warehouse:
             if layer == through:
                 break
 
-    def _last_id(self, layer: str) -> int:
-        """Largest id of a numbered layer, kept in the commit log so no load rescans history."""
-        known = self.store.catalog.meta.get(f"last_id:{layer}")
-        if known is not None:
-            return int(known)
-        return max_id(self.read(layer)) if self.store.has(layer) else 0
-
-    def _rows_in(self, folder: str) -> int:
-        """Rows of a just-written folder; Parquet footers answer it without reading data."""
-        return self.spark.read.parquet(self.store.path(folder)).count()
-
     def _step(self, batch: str, name: str) -> str:
         return f"{batch}:{name}"
 
+    def last_ids(self, table: str) -> dict[str, int]:
+        """Largest id given so far per kind of row, from the commit record, so no load rescans history."""
+        return dict(self.store.catalog.meta.get(f"last_ids:{table}", {}))
+
     def _stage_raw(self, raw_batch: DataFrame, batch: str) -> None:
         step = self._step(batch, "raw")
         if self.store.done(step):
@@ -165,8 +166,7 @@ class Warehouse:
         # whatever the delivered layout (a few large files, unsplittable
         # compressed CSV) and later lookups by src_seq can skip row groups.
         df = raw_batch.select(*RAW_COLUMNS).repartitionByRange(F.col("src_seq")).sortWithinPartitions("src_seq")
-        folder = self.store.write("raw", df, tag=batch)
-        self.store.commit(appends={"raw": (folder, df.schema)}, steps=[step])
+        self.store.commit(appends={"raw": (self.store.write("raw", df, batch), df.schema)}, steps=[step])
 
     def _validate(self, batch: str) -> None:
         step = self._step(batch, "validate")
@@ -174,129 +174,106 @@ class Warehouse:
             return
         raw = self.store.read_tagged("raw", batch)
         stored_ids = None
-        if self.store.has("valid"):
+        if self.store.catalog.layers.get("valid"):
             batch_ids = raw.select(fit_char(F.col("invoice_id"), 11).alias("invoice_id")).distinct()
             # Only stored ids that this batch repeats matter; the semi join
             # lets the optimizer broadcast a small batch's ids.
             stored_ids = self.read("valid").select("invoice_id").join(batch_ids, "invoice_id", "left_semi")
-        # The parse is read twice (first row per id, then every row), so it is
-        # kept; so is the result, which feeds the valid and the error table.
+        # The parse is read twice: to find the first row per id, then for every row.
         parsed = parse_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        validated = finish_sales(parsed, stored_ids).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = valid_rows(validated)
-            valid_folder = self.store.write("valid", valid, tag=batch)
-            start = self._last_id("errors")
-            errors = error_rows(validated, start)
-            error_folder = self.store.write("errors", errors, tag=batch)
+            numbered, last = number_outcomes(finish_sales(parsed, stored_ids), self.last_ids("outcomes"))
         finally:
-            validated.unpersist()
             parsed.unpersist()
+        tables = {"valid": valid_rows(numbered), "errors": error_rows(numbered)}
         self.store.commit(
-            appends={"valid": (valid_folder, valid.schema), "errors": (error_folder, errors.schema)},
-            steps=[step],
-            meta={"last_id:errors": start + self._rows_in(error_folder)},
+            appends={name: (self.store.write(name, df, batch), df.schema) for name, df in tables.items()},
+            steps=[step], meta={"last_ids:outcomes": last},
         )
 
     def _extend_dictionaries(self, batch: str) -> None:
         step = self._step(batch, "dictionaries")
         if self.store.done(step):
             return
-        firsts = star.label_firsts(self.store.read_tagged("valid", batch)).persist()
-        try:
-            new = star.new_entries(self.read("dictionaries"), firsts)
-            folder = self.store.write("dictionaries", new, tag=batch)
-        finally:
-            firsts.unpersist()
-        # A batch without new labels adds nothing; its empty folder is not kept.
-        if self._rows_in(folder) > 0:
-            self.store.commit(appends={"dictionaries": (folder, new.schema)}, steps=[step])
-        else:
-            self.store.commit(steps=[step])
+        before = self.last_ids("dictionaries")
+        new, last = star.new_entries(self.read("dictionaries"), star.label_firsts(self.store.read_tagged("valid", batch)), before)
+        appends = {"dictionaries": (self.store.write("dictionaries", new, batch), new.schema)} if last != before else None
+        self.store.commit(appends=appends, steps=[step], meta={"last_ids:dictionaries": last})
 
     def _normalize(self, batch: str) -> None:
         step = self._step(batch, "sales")
         if self.store.done(step):
             return
         sales = star.nds_sales(self.store.read_tagged("valid", batch), self.dictionaries())
-        folder = self.store.write("sales", sales, tag=batch)
-        self.store.commit(appends={"sales": (folder, sales.schema)}, steps=[step])
+        self.store.commit(appends={"sales": (self.store.write("sales", sales, batch), sales.schema)}, steps=[step])
 
-    def _merge_dimensions(self, batch: str, as_of: dt.date) -> None:
+    def _merge_dimensions(self, batch: str, as_of: dt.date | None) -> None:
         step = self._step(batch, "dimensions")
         if self.store.done(step):
             return
-        source = list(self.store.catalog.layers.get("dictionaries", []))
-        if self.store.catalog.meta.get("dimensions_merged_from") == source:
-            # No dictionary entry was added since the last merge, so none can change a dimension.
-            self.store.commit(steps=[step])
-            return
-        merged = star.merge_stacked_dimensions(self.read("dimensions"), self.read("dictionaries"), as_of)
-        folder = self.store.write("dimensions", merged, tag=batch)
-        self.store.commit(replaces={"dimensions": (folder, merged.schema)}, steps=[step],
-                          meta={"dimensions_merged_from": source})
+        source, merged = self.store.catalog.layers["dictionaries"], self.store.catalog.meta.get("dimensions_merged_from", [])
+        entries, versions, before = self.last_ids("dictionaries"), self.last_ids("dimensions"), self.last_ids("merged_entries")
+        appends = replaces = None
+        if source[: len(merged)] != merged:
+            all_versions = star.merge_stacked_dimensions(self.read("dimensions"), self.read("dictionaries"), as_of or F.col("since"))
+            replaces = {"dimensions": (self.store.write("dimensions", all_versions, batch), all_versions.schema)}
+            versions = max_ids(self.store.read_parts("dimensions", replaces["dimensions"][0]), "dimension")
+        elif source != merged:
+            # Entries were only added since the last merge. Each is a natural key of its own, so none closes a version.
+            offsets = {name: versions.get(name, 0) - before.get(name[4:], 0) for name in star.DIMENSIONS}
+            new = star.first_versions(self.store.read_parts("dictionaries", source[len(merged) :]), self.read("dictionaries"), offsets, as_of)
+            appends = {"dimensions": (self.store.write("dimensions", new, batch), new.schema)}
+            versions = {name: entries.get(name[4:], 0) + offset for name, offset in offsets.items()}
+        self.store.commit(appends=appends, replaces=replaces, steps=[step],
+                          meta={"dimensions_merged_from": source, "last_ids:dimensions": versions, "last_ids:merged_entries": entries})
+
+    def check_dates(self, sales: DataFrame) -> None:
+        """Stop if a sale has no day in the calendar."""
+        day = F.to_date("datetime")
+        lost = sales.filter(~day.between(F.lit(self.calendar_start), F.lit(self.calendar_end))).select("src_seq", day.alias("day")).first()
+        if lost is not None:
+            raise CalendarOrphanError(f"sale src_seq={lost['src_seq']} is dated {lost['day']}, outside the calendar; no facts loaded")
+
+    def fact_rows(self, sales: DataFrame) -> DataFrame:
+        """Facts for normalized sales, each pointing to the dimension versions with its entries' labels."""
+        return star.stacked_fact_rows(sales, star.stacked_resolver(self.read("dimensions"), self.read("dictionaries")))
 
     def _load_facts(self, batch: str) -> None:
         step = self._step(batch, "facts")
         if self.store.done(step):
             return
         sales = self.store.read_tagged("sales", batch)
-        lost = orphans(
-            sales.select("src_seq", star.date_key(F.col("datetime")).alias("date")),
-            self.read("calendar"), ["date"], ["id"],
-        )
-        first = lost.select("src_seq", "date").first()
-        if first is not None:
-            raise CalendarOrphanError(
-                f"sale src_seq={first['src_seq']} is dated {first['date']}, outside the calendar; no facts loaded"
-            )
-        # One row per dictionary entry; cached because each of the five
-        # dimension joins reads it.
-        resolver = star.stacked_resolver(self.read("dimensions"), self.read("dictionaries")).persist()
-        try:
-            rows = star.stacked_fact_rows(sales, resolver)
-            start = self._last_id("facts")
-            facts = assign_ids(rows, ["src_seq"], start).select(*star.FACT_COLUMNS, "src_seq")
-            folder = self.store.write("facts", facts, tag=batch)
-        finally:
-            resolver.unpersist()
-        self.store.commit(appends={"facts": (folder, facts.schema)}, steps=[step],
-                          meta={"last_id:facts": start + self._rows_in(folder)})
+        self.check_dates(sales)
+        facts = self.fact_rows(sales)
+        self.store.commit(appends={"facts": (self.store.write("facts", facts, batch, star.YEAR), facts.schema)}, steps=[step])
 
     def _publish(self, batch: str, publish: str) -> None:
         step = self._step(batch, "mart")
         if self.store.done(step):
             return
-        facts = self.read("facts")
-        if publish == "full" or not self.store.has("mart"):
-            self._write_mart(self.mart_rows(facts), step, replace=True)
+        years = None
+        if publish != "full" and self.store.has("mart"):
+            years = sorted({self.store.value(part) for part in self.store.tagged("facts", batch)})
+        self.publish_years(years, [step])
+
+    def publish_years(self, years: list | None, steps: list[str]) -> None:
+        """Write the mart of some years (None: all) anew from their facts and put it in place in one commit."""
+        if years == []:
+            self.store.commit(steps=steps)
             return
-        new = self.store.read_tagged("facts", batch)
-        years = [r[0] for r in new.select((F.col("date") / 10000).cast("int")).distinct().collect()]
-        if years:
-            year = (F.col("date") / 10000).cast("int")
-            touched = facts.filter(year.isin(years))
-            self._write_mart(self.mart_rows(touched), step, replace=False)
-        else:
-            self.store.commit(steps=[step])
+        self.store.commit(replaces={"mart": self.written_mart(self.store.read("facts", years))}, steps=steps,
+                          values=None if years is None else {"mart": years})
+
+    def written_mart(self, facts: DataFrame) -> tuple[list[str], T.StructType]:
+        """The parts and schema of a mart written from ``facts``, to be committed in place of the same years."""
+        rows = in_mart_order(self.mart_rows(facts))
+        return self.store.write("mart", rows, partition_by=PARTITION), rows.schema
 
     def mart_rows(self, facts: DataFrame) -> DataFrame:
         """Mart rows for the given facts, through the star and wide view."""
         joined = star.star_join(facts, self.read("calendar"), self.dimensions())
         return star.mart_projection(star.wide_view(joined, self.tax_rate))
 
-    def _write_mart(self, rows: DataFrame, step: str, replace: bool) -> None:
-        from tillstar.sources.mart import write_mart
-
-        if replace:
-            folder = self.store.new_folder("mart")
-            write_mart(rows, self.store.path(folder), mode="overwrite")
-            self.store.commit(replaces={"mart": (folder, rows.schema)}, steps=[step])
-        else:
-            folder = self.store.catalog.layers["mart"][0]
-            write_mart(rows, self.store.path(folder), mode="years")
-            self.store.commit(steps=[step])
-
 
 def _schema_of(columns: list[str], string_after: int) -> T.StructType:
     lineage = [
@@ -341,16 +318,23 @@ class LoadStopped(RuntimeError):
     """A load ended early on request; running it again resumes it."""
 
 
-def incremental_load(spark: SparkSession, raw: DataFrame, root: str, stop_after_commits: int | None = None) -> Warehouse:
-    """Load ``raw`` one arrival time at a time onto the warehouse at ``root``.
+# Waiting deliveries that one run loads together.
+CATCH_UP = 6
+
+
+def incremental_load(spark: SparkSession, raw: DataFrame, root: str, stop_after_commits: int | None = None,
+                     catch_up: int = CATCH_UP) -> Warehouse:
+    """Load ``raw`` one delivery after the other onto the warehouse at ``root``.
 
-    A batch's load date is the date its files arrived. Batches already
-    finished in ``root`` are skipped and a half-finished batch continues
-    with its first unfinished step, so calling this again after a stop
-    resumes the load. ``stop_after_commits`` ends the run with
-    :class:`LoadStopped` after that many commits, with the next step's
-    folders already written but not published, as an operator's stop or a
-    lost driver would.
+    A run takes up to ``catch_up`` waiting deliveries, in the order of their
+    arrival. All tables are the same as if each had its own run: rows count in
+    order of arrival everywhere, and a new dimension version starts on the day
+    of the delivery that brought it. Deliveries already loaded into ``root`` are
+    skipped and a half-finished run continues with its first unfinished step, so
+    calling this again after a stop resumes the load. ``stop_after_commits`` ends
+    it with :class:`LoadStopped` after that many commits, with the next step's
+    folders already written but not published, as an operator's stop or a lost
+    driver would.
     """
     wh = Warehouse(spark, root)
     if stop_after_commits is not None:
@@ -362,9 +346,16 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str, stop_after_
             budget[0] -= 1
 
         wh.store.before_commit = stop_when_spent
-    for name, loaded_at in batches_by_arrival(raw):
-        if wh.store.done(f"{name}:mart"):
-            continue
-        stamp = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
-        wh.load_batch(raw.filter(F.col("loaded_at") == stamp), name, loaded_at.date(), publish="years")
+    waiting = [(name, time) for name, time in batches_by_arrival(raw) if not wh.store.done(f"delivery:{name}")]
+    while waiting:
+        # A resumed run keeps its deliveries, even if more have arrived since.
+        begun = wh.store.catalog.meta.get("run", [])
+        run = [d for d in waiting if d[0] in begun] or waiting[:catch_up]
+        names = [name for name, _ in run]
+        if begun != names:
+            wh.store.commit(meta={"run": names})
+        stamps = [F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz") for _, time in run]
+        wh.load_batch(raw.filter(F.col("loaded_at").isin(stamps)), f"from-{names[0]}")
+        wh.store.commit(steps=[f"delivery:{name}" for name in names], meta={"run": []})
+        waiting = waiting[len(run):]
     return wh

@@ -17,7 +17,6 @@ from tillstar.plans import star
 from tillstar.plans.built import full_warehouse, incremental_warehouse
 from tillstar.plans.warehouse import LoadStopped, Warehouse, batches_by_arrival, full_refresh, incremental_load
 from tillstar.sources.layers import LayerStore, scratch_root
-from tillstar.sources.mart import read_mart
 from tillstar.sources.tables import raw_receipts
 
 # Dictionaries and normalized sales -------------------------------------------
@@ -174,9 +173,7 @@ def run_full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_mart_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart read back from its year-partitioned folder."""
-    wh = full_warehouse(spark, data_dir)
-    path = wh.store.path(wh.store.catalog.layers["mart"][0])
-    return read_mart(spark, path).select("id", "date", "year_actual")
+    return full_warehouse(spark, data_dir).mart().select("id", "date", "year_actual")
 
 
 # Batch loads ------------------------------------------------------------------

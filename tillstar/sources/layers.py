@@ -11,8 +11,10 @@ steps finished. All file access goes through the Hadoop FileSystem of the
 session, so the same code runs against local disk, HDFS or an object store.
 
 Layers are appended (a new folder joins the list) or replaced (the list is
-set to the new folder). Folders dropped by a replace are left in place: the
-store never deletes data it did not write in the same run.
+set to the new folder). A layer may be partitioned by one column; then the
+list names the folder of every value, and single values can be replaced
+while all others stay as they are. Folders dropped by a replace are left in
+place: the store never deletes data it did not write in the same run.
 """
 
 from __future__ import annotations
@@ -78,6 +80,11 @@ class HadoopFiles:
         return bool(fs.rename(tmp, target))
 
 
+def checkpoint_id(files: HadoopFiles, checkpoint: str) -> str:
+    """The id that a running stream has written into its checkpoint folder."""
+    return json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
+
+
 @dataclass
 class Catalog:
     """The published state of a warehouse: layer folders, schemas and finished steps."""
@@ -122,59 +129,77 @@ class LayerStore:
     def has(self, layer: str) -> bool:
         return layer in self.catalog.schemas
 
-    def read(self, layer: str) -> DataFrame:
-        """The committed rows of a layer (empty with its schema if it has no folders)."""
-        schema = T.StructType.fromJson(json.loads(self.catalog.schemas[layer]))
+    def read(self, layer: str, values: list | None = None) -> DataFrame:
+        """The committed rows of a layer; of a partitioned one only those with the given partition ``values``."""
         parts = self.catalog.layers.get(layer, [])
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{p}" for p in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if values is not None:
+            parts = [p for p in parts if self.value(p) in {str(v) for v in values}]
+        return self.read_parts(layer, parts)
 
     def read_tagged(self, layer: str, tag: str) -> DataFrame:
-        """The committed folders of ``layer`` written under ``tag`` (one batch's rows)."""
+        """The committed rows of ``layer`` written under ``tag`` (one batch's rows)."""
+        return self.read_parts(layer, self.tagged(layer, tag))
+
+    def tagged(self, layer: str, tag: str) -> list[str]:
+        """The committed parts of ``layer`` written under ``tag``."""
+        return [p for p in self.catalog.layers.get(layer, []) if p.startswith(f"{layer}/run={tag}-")]
+
+    def read_parts(self, layer: str, parts: list[str]) -> DataFrame:
+        """The rows of some parts of a layer (none, with its schema, for an empty list)."""
         schema = T.StructType.fromJson(json.loads(self.catalog.schemas[layer]))
-        parts = [p for p in self.catalog.layers.get(layer, []) if p.split("/")[-1].startswith(f"{tag}-")]
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in parts])
+        reader = self.spark.read.schema(schema)
+        if self.value(parts[0]) is not None:
+            reader = reader.option("basePath", f"{self.root}/{layer}")
+        return reader.parquet(*[f"{self.root}/{p}" for p in parts]).select(*schema.names)
+
+    @staticmethod
+    def value(part: str) -> str | None:
+        """The partition value that a part holds; None for a layer without partitions."""
+        folders = part.split("/")
+        return folders[2].split("=", 1)[1] if len(folders) > 2 else None
 
     def done(self, step: str) -> bool:
         return step in self.catalog.steps
 
     # Writing -------------------------------------------------------------
 
-    def new_folder(self, layer: str, tag: str = "all") -> str:
-        """A fresh, unused folder name for ``layer``."""
-        return f"{layer}/{tag}-{uuid.uuid4().hex}"
-
-    def write(self, layer: str, df: DataFrame, tag: str = "all", partition_by: list[str] | None = None) -> str:
-        """Write ``df`` to a fresh folder of ``layer``; not visible until committed."""
-        folder = self.new_folder(layer, tag)
+    def write(self, layer: str, df: DataFrame, tag: str = "all", partition_by: str | None = None) -> list[str]:
+        """Write ``df`` to a fresh folder of ``layer`` and return its parts; not visible until committed."""
+        folder = f"{layer}/run={tag}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{folder}")
-        return folder
+        if partition_by is None:
+            writer.parquet(f"{self.root}/{folder}")
+            return [folder]
+        writer.partitionBy(partition_by).parquet(f"{self.root}/{folder}")
+        return [f"{folder}/{n}" for n in sorted(self.files.list_names(f"{self.root}/{folder}")) if "=" in n]
 
     def commit(
         self,
-        appends: dict[str, tuple[str, T.StructType]] | None = None,
-        replaces: dict[str, tuple[str | None, T.StructType]] | None = None,
+        appends: dict[str, tuple[list[str], T.StructType]] | None = None,
+        replaces: dict[str, tuple[list[str], T.StructType]] | None = None,
         steps: list[str] | None = None,
         meta: dict | None = None,
+        values: dict[str, list] | None = None,
     ) -> None:
-        """Publish folders, finished steps and metadata in one atomic commit record."""
+        """Publish parts, finished steps and metadata in one atomic commit record.
+
+        ``values`` names, for a partitioned layer in ``replaces``, the partition
+        values that the new parts stand in for; other values keep their parts.
+        """
         if self.before_commit is not None:
             self.before_commit(steps or [])
         cat = self.catalog
         layers = {k: list(v) for k, v in cat.layers.items()}
         schemas = dict(cat.schemas)
-        for layer, (folder, schema) in (appends or {}).items():
-            layers.setdefault(layer, []).append(folder)
+        for layer, (parts, schema) in (appends or {}).items():
+            layers.setdefault(layer, []).extend(parts)
             schemas[layer] = schema.json()
-        for layer, (folder, schema) in (replaces or {}).items():
-            layers[layer] = [folder] if folder else []
+        for layer, (parts, schema) in (replaces or {}).items():
+            replaced = None if values is None or layer not in values else {str(v) for v in values[layer]}
+            kept = [p for p in layers.get(layer, []) if replaced is not None and self.value(p) not in replaced]
+            layers[layer] = kept + parts
             schemas[layer] = schema.json()
         new = Catalog(
             cat.version + (not self._rebuilding), layers, schemas, cat.steps + [s for s in (steps or []) if s not in cat.steps],
@@ -199,12 +224,10 @@ class LayerStore:
         self.commit()
 
     def append(self, layer: str, df: DataFrame, step: str | None = None) -> None:
-        folder = self.write(layer, df)
-        self.commit(appends={layer: (folder, df.schema)}, steps=[step] if step else None)
+        self.commit(appends={layer: (self.write(layer, df), df.schema)}, steps=[step] if step else None)
 
     def replace(self, layer: str, df: DataFrame, step: str | None = None) -> None:
-        folder = self.write(layer, df)
-        self.commit(replaces={layer: (folder, df.schema)}, steps=[step] if step else None)
+        self.commit(replaces={layer: (self.write(layer, df), df.schema)}, steps=[step] if step else None)
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
@@ -227,3 +250,10 @@ def scratch_root(spark: SparkSession, name: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def landed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe when an executor is lost."""
+    path = scratch_root(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,33 +4,15 @@ Rows are range-partitioned on ``(year_actual, date, id)`` and sorted within
 each task, so every written file holds ascending dates of one year and a
 filter on ``year_actual`` reads only that year's folder. Adding ``id`` to
 the range key lets one very busy day spread over several tasks.
-
-``mode="years"`` rewrites only the year folders present in ``rows`` (Spark's
-dynamic partition overwrite) and leaves the other years untouched; writing a
-year's complete rows again gives the same folder, so the step can be
-repeated after a failure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillstar.plans.star import MART_COLUMNS
+from pyspark.sql import DataFrame
 
 PARTITION = "year_actual"
 
 
-def write_mart(rows: DataFrame, path: str, mode: str = "overwrite", partitions: int | None = None) -> None:
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = rows.repartitionByRange(n, PARTITION, "date", "id").sortWithinPartitions(PARTITION, "date", "id")
-    writer = ordered.write.partitionBy(PARTITION).mode("overwrite")
-    if mode == "years":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    elif mode != "overwrite":
-        raise ValueError(f"unknown mart write mode {mode!r}")
-    writer.parquet(path)
-
-
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The mart at ``path`` with its columns in their defined order."""
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+def in_mart_order(rows: DataFrame) -> DataFrame:
+    """Mart rows laid out for writing by year; adaptive execution chooses the number of tasks."""
+    return rows.repartitionByRange(PARTITION, "date", "id").sortWithinPartitions(PARTITION, "date", "id")

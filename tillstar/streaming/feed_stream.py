@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.calendar import OPEN_END
-from tillstar.sources.layers import LayerStore
+from tillstar.sources.layers import LayerStore, checkpoint_id
 
 FEED_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()),
@@ -58,11 +58,10 @@ def run_feed_stream(spark: SparkSession, landing: str, checkpoint: str, root: st
 
     def publish(state: DataFrame, batch_id: int) -> None:
         store.refresh()
-        step = f"feed-batch:{batch_id}"
+        step = f"feed-batch:{checkpoint_id(store.files, checkpoint)}:{batch_id}"
         if store.done(step):
             return
-        folder = store.write("firsts", state, f"b{batch_id:08d}")
-        store.commit(replaces={"firsts": (folder, state.schema)}, steps=[step])
+        store.commit(replaces={"firsts": (store.write("firsts", state, f"b{batch_id:08d}"), state.schema)}, steps=[step])
 
     stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
