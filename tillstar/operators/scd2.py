@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,19 @@ def versions_as_of(dim: DataFrame, day: Column | dt.date) -> DataFrame:
     """Versions valid on ``day``: ``start_ts <= day < end_ts``; zero-length versions never are."""
     d = day if isinstance(day, Column) else F.lit(day)
     return dim.filter((F.col("id") != 0) & (F.col("start_ts") <= d) & (d < F.col("end_ts")))
+
+
+def versions_on_days(dim: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``day`` and ``version`` for every distinct key and day of ``days``.
+
+    The version is the one of the key that is valid on the day, with the largest
+    id if several are, and 0, the unknown member, before the first one. Versions
+    are linked, each ending where the key's next one starts, so that is the largest
+    id among those that started by then: one running maximum along the days of a
+    key, without pairing its days with its versions.
+    """
+    asked = days.select(*keys, "day").distinct().select(*keys, "day", F.lit(None).cast("long").alias("id"), F.lit(True).alias("_asked"))
+    started = dim.filter(F.col("start_ts").isNotNull()).select(*keys, F.col("start_ts").alias("day"), "id", F.lit(False).alias("_asked"))
+    so_far = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = asked.unionByName(started).withColumn("version", F.coalesce(F.max("id").over(so_far), F.lit(0)).cast("long"))
+    return found.filter("_asked").select(*keys, "day", "version")

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fold_label
-from tillstar.operators.scd2 import empty_dimension, scd2_merge
+from tillstar.operators.scd2 import empty_dimension, scd2_merge, versions_on_days
 from tillstar.plans import star
 from tillstar.plans.built import full_warehouse
-from tillstar.sources.layers import LayerStore, scratch_root
+from tillstar.sources.layers import LayerStore, landed, scratch_root
 from tillstar.sources.tables import read_table
 
 # Dictionaries whose labels can be edited.
@@ -35,33 +35,38 @@ def stacked_dictionaries(dictionaries: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
-    """Labels of ``(dictionary, id, label)`` entries after the edits, in edit order."""
+def followed_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every label that ``(dictionary, id, label)`` entries hold over the edits: ``dictionary, id, label, edit_id``.
+
+    ``edit_id`` is the edit that set the label, -1 for the label an entry starts with.
+    """
     e = edits.select(
         F.col("dictionary").alias("_d"), F.col("edit_id").alias("_e"),
         F.col("old_label").alias("_old"), F.col("new_label").alias("_new"),
     )
-    state = entries.withColumn("_last", F.lit(-1).cast("long"))
+    reached = entries.select("dictionary", "id", "label", F.lit(-1).cast("long").alias("edit_id"))
+    held = reached
     while True:
-        step = (
-            state.join(e, (state["dictionary"] == e["_d"]) & (state["label"] == e["_old"]) & (e["_e"] > state["_last"]), "left")
-            .groupBy("dictionary", "id", "label", "_last")
-            .agg(F.min(F.struct("_e", "_new")).alias("_next"))
-        )
-        moved = step.filter(F.col("_next._e").isNotNull()).limit(1).count() > 0
-        state = step.select(
-            "dictionary", "id",
-            F.coalesce(F.col("_next._new"), F.col("label")).alias("label"),
-            F.coalesce(F.col("_next._e"), F.col("_last")).alias("_last"),
-        )
-        if not moved:
-            return state.drop("_last")
+        next_edit = F.min(F.struct("_e", "_new")).alias("_next")
+        step = reached.join(e, (reached["dictionary"] == e["_d"]) & (reached["label"] == e["_old"]) & (e["_e"] > reached["edit_id"]))
+        step = step.groupBy("dictionary", "id").agg(next_edit)
+        reached = landed(step.select("dictionary", "id", F.col("_next._new").alias("label"), F.col("_next._e").alias("edit_id")))
+        if not reached.limit(1).count():
+            return held
+        held = held.unionByName(reached)
+
+
+def apply_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
+    """Labels of ``(dictionary, id, label)`` entries after the edits, in edit order."""
+    return followed_edits(entries, edits).groupBy("dictionary", "id").agg(F.max_by("label", "edit_id").alias("label"))
 
 
 def run_label_dictionary_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The editable dictionaries after applying every label edit, ids kept."""
-    wh = full_warehouse(spark, data_dir, "dictionaries")
-    return apply_edits(stacked_dictionaries(wh.dictionaries()), read_table(spark, data_dir, "label_edits"))
+    """The editable dictionaries, rewritten with every label edit applied and all ids kept."""
+    store = LayerStore(spark, scratch_root(spark, "edited"))
+    store.replace("dictionaries", stacked_dictionaries(full_warehouse(spark, data_dir, "dictionaries").dictionaries()))
+    store.replace("dictionaries", apply_edits(store.read("dictionaries"), read_table(spark, data_dir, "label_edits")))
+    return store.read("dictionaries")
 
 
 def variants(entries: DataFrame) -> DataFrame:
@@ -81,43 +86,30 @@ def run_label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
 RELOAD_START = dt.date(2023, 1, 1)
 
 
-def unstack(entries: DataFrame, name: str) -> DataFrame:
-    return entries.filter(F.col("dictionary") == name).select("id", F.col("label").alias(name))
-
-
 def reload_with_edits(spark: SparkSession, dictionaries: dict[str, DataFrame], dims: dict[str, DataFrame],
                       edits: DataFrame, root: str) -> LayerStore:
-    """Apply edits one at a time, merging the affected dimensions after each at the edit's date.
+    """Apply edits in their order and merge the dimensions after each, as of the edit's date.
 
-    Dictionaries and dimensions are stored after every edit, which cuts the
-    lineage and lets the job resume. Only edit ids and dates reach the driver.
+    Every edit is a change of the entries that it relabels, and a city edit one of
+    each branch in the city. The merge takes changes in edit order, each on its own
+    date, so one pass gives the versions that a merge after every single edit gives.
+    Stores the edited ``dictionaries`` and all versions (``dimensions``).
     """
     store = LayerStore(spark, root)
-    if not store.done("start"):
-        store.commit(
-            replaces={
-                **{n: (store.write(n, dictionaries[n]), dictionaries[n].schema) for n in EDITABLE + ["branch"]},
-                **{n: (store.write(n, dims[n]), dims[n].schema) for n in star.DIMENSIONS},
-            },
-            steps=["start"],
-        )
-    order = [(r[0], r[1], r[2]) for r in edits.select("edit_id", "dictionary", F.to_date("edited_at")).orderBy("edit_id").collect()]
-    for edit_id, dictionary, day in order:
-        step = f"edit:{edit_id}"
-        if store.done(step):
-            continue
-        current = {n: store.read(n) for n in EDITABLE + ["branch"]}
-        edited = apply_edits(stacked_dictionaries(current), edits.filter(F.col("edit_id") == edit_id))
-        new_dict = unstack(edited, dictionary)
-        current[dictionary] = new_dict
-        affected = ["dim_branch"] if dictionary == "city" else [f"dim_{dictionary}"]
-        changes = star.dimension_changes(current)
-        replaces = {dictionary: (store.write(dictionary, new_dict), new_dict.schema)}
-        for name in affected:
-            key, attrs = star.DIMENSIONS[name]
-            merged, _ = scd2_merge(store.read(name), changes[name], key, attrs, [key], day)
-            replaces[name] = (store.write(name, merged), merged.schema)
-        store.commit(replaces=replaces, steps=[step])
+    held = landed(followed_edits(stacked_dictionaries(dictionaries), edits))
+    dated = edits.select("edit_id", F.to_date("edited_at").alias("day")).dropDuplicates(["edit_id"])
+    set_by_edits = held.join(dated, "edit_id")
+    cities = set_by_edits.filter("dictionary = 'city'").select(F.col("id").alias("city_id"), "label", "edit_id", "day")
+    branches = dictionaries["branch"].join(cities, "city_id").select(
+        F.lit("dim_branch").alias("dimension"), F.col("id").alias("key_id"), "branch", "label", "edit_id", "day")
+    labels = set_by_edits.filter("dictionary <> 'city'").select(
+        F.concat(F.lit("dim_"), F.col("dictionary")).alias("dimension"), F.col("id").alias("key_id"),
+        F.lit(None).cast("string").alias("branch"), "label", "edit_id", "day")
+    merged, _ = scd2_merge(landed(star.stack_dimensions(dims)), landed(branches.unionByName(labels)), ["dimension", "key_id"], ["branch", "label"],
+                           ["edit_id", "key_id"], F.col("day"), group="dimension")
+    edited = held.groupBy("dictionary", "id").agg(F.max_by("label", "edit_id").alias("label"))
+    store.commit(replaces={"dictionaries": (store.write("dictionaries", edited), edited.schema),
+                           "dimensions": (store.write("dimensions", merged), merged.schema)})
     return store
 
 
@@ -138,16 +130,33 @@ def run_label_edit_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = starting_dimensions(spark, wh.read("dictionaries"), RELOAD_START)
     store = reload_with_edits(spark, wh.dictionaries(), dims, read_table(spark, data_dir, "label_edits"),
                               scratch_root(spark, "labels"))
-    parts = []
-    for name, (key, attrs) in star.DIMENSIONS.items():
-        d = store.read(name).filter(F.col("id") != 0)
-        branch = F.col("branch") if name == "dim_branch" else F.lit(None).cast("string")
-        label = F.col("city") if name == "dim_branch" else F.col(attrs[0])
-        parts.append(d.select(
-            F.lit(name.replace("dim_", "")).alias("dimension"), "id", F.col(key).alias("key_id"),
-            branch.alias("branch"), label.alias("label"), "start_ts", "end_ts", "is_current",
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return store.read("dimensions").filter("id <> 0").withColumn("dimension", F.substring("dimension", 5, 100)).select(
+        "dimension", "id", "key_id", "branch", "label", "start_ts", "end_ts", "is_current")
+
+
+def fact_versions_as_of(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each fact's dimension versions: those it was loaded with and, as ``*_as_of``, those valid on its sale date.
+
+    ``versions`` are the rows of all dimensions (``dimension, id, key_id,
+    start_ts``), named without ``dim_``. Keys and dates are reduced to distinct
+    pairs before versions are looked up, so a label that most sales share costs
+    one row for each day.
+    """
+    names = {name.replace("dim_", ""): key for name, (key, _) in star.DIMENSIONS.items()}
+    out = facts.select("id", "invoice_id", F.to_date("datetime").alias("date"), *names.values())
+    for name, key in names.items():
+        entry = versions.filter(F.col("dimension") == name).select(F.col("id").alias(key), F.col("key_id").alias(f"_{name}"))
+        out = out.join(entry, key)
+    pairs = F.inline(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(f"_{name}").alias("key_id")) for name in names]))
+    found = landed(versions_on_days(versions, out.select(F.col("date").alias("day"), pairs), ["dimension", "key_id"]))
+    for name, key in names.items():
+        on_day = found.filter(F.col("dimension") == name).select(
+            F.col("key_id").alias(f"_{name}"), F.col("day").alias("date"), F.col("version").alias(f"{key}_as_of"))
+        out = out.join(on_day, [f"_{name}", "date"])
+    return out.select("id", "invoice_id", "date", *[c for key in names.values() for c in (key, f"{key}_as_of")])
+
+
+def run_fact_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact's dimension versions as loaded and as valid on the day of the sale, after all label edits."""
+    versions = landed(run_label_edit_reload(spark, data_dir))
+    return fact_versions_as_of(full_warehouse(spark, data_dir, "facts").read("facts"), versions)

@@ -37,7 +37,8 @@ from tillstar.operators.keys import max_ids
 from tillstar.operators.scd2 import empty_dimension
 from tillstar.plans import star
 from tillstar.plans.validation import RAW_COLUMNS, error_rows, finish_sales, number_outcomes, parse_sales, valid_rows
-from tillstar.sources.layers import LayerStore
+from tillstar.sources.csv_stage import read_delivered
+from tillstar.sources.layers import LayerStore, landed
 from tillstar.sources.mart import PARTITION, in_mart_order
 
 
@@ -209,22 +210,27 @@ class Warehouse:
 
     def _merge_dimensions(self, batch: str, as_of: dt.date | None) -> None:
         step = self._step(batch, "dimensions")
-        if self.store.done(step):
-            return
+        if not self.store.done(step):
+            self.merge_dimensions(batch, as_of, [step])
+
+    def merge_dimensions(self, tag: str, as_of: dt.date | None, steps: list[str] | None = None) -> None:
+        """Bring the dimensions up to date with all dictionary entries."""
         source, merged = self.store.catalog.layers["dictionaries"], self.store.catalog.meta.get("dimensions_merged_from", [])
         entries, versions, before = self.last_ids("dictionaries"), self.last_ids("dimensions"), self.last_ids("merged_entries")
+        if source == merged and not steps:
+            return
         appends = replaces = None
         if source[: len(merged)] != merged:
             all_versions = star.merge_stacked_dimensions(self.read("dimensions"), self.read("dictionaries"), as_of or F.col("since"))
-            replaces = {"dimensions": (self.store.write("dimensions", all_versions, batch), all_versions.schema)}
+            replaces = {"dimensions": (self.store.write("dimensions", all_versions, tag), all_versions.schema)}
             versions = max_ids(self.store.read_parts("dimensions", replaces["dimensions"][0]), "dimension")
         elif source != merged:
             # Entries were only added since the last merge. Each is a natural key of its own, so none closes a version.
             offsets = {name: versions.get(name, 0) - before.get(name[4:], 0) for name in star.DIMENSIONS}
             new = star.first_versions(self.store.read_parts("dictionaries", source[len(merged) :]), self.read("dictionaries"), offsets, as_of)
-            appends = {"dimensions": (self.store.write("dimensions", new, batch), new.schema)}
+            appends = {"dimensions": (self.store.write("dimensions", new, tag), new.schema)}
             versions = {name: entries.get(name[4:], 0) + offset for name, offset in offsets.items()}
-        self.store.commit(appends=appends, replaces=replaces, steps=[step],
+        self.store.commit(appends=appends, replaces=replaces, steps=steps,
                           meta={"dimensions_merged_from": source, "last_ids:dimensions": versions, "last_ids:merged_entries": entries})
 
     def check_dates(self, sales: DataFrame) -> None:
@@ -305,6 +311,21 @@ def full_refresh(spark: SparkSession, raw: DataFrame, root: str, as_of: dt.date
     return wh
 
 
+def load_raw_stage(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the delivered CSV files in ``folder`` into the stored raw stage under ``root`` and return it.
+
+    A line with a wrong number of fields stops the load before anything is published.
+    """
+    store = LayerStore(spark, root)
+    store.replace("raw", read_delivered(spark, folder))
+    return store.read("raw")
+
+
+def load_delivered_files(spark: SparkSession, folder: str, root: str) -> Warehouse:
+    """Rebuild the warehouse under ``root`` from all CSV files in ``folder`` and publish its mart."""
+    return full_refresh(spark, landed(read_delivered(spark, folder)), root)
+
+
 def batches_by_arrival(raw: DataFrame) -> list[tuple[str, dt.datetime]]:
     """Batch names and arrival times: one batch per distinct ``loaded_at``, in order.
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,6 +224,20 @@ class LayerStore:
         self._rebuilding = False
         self.commit()
 
+    @contextmanager
+    def one_commit(self):
+        """Publish all commits made inside together at the end, or none of them if one fails."""
+        before, self._rebuilding = self.catalog, True
+        try:
+            yield
+        except BaseException:
+            self.catalog, self._rebuilding = before, False
+            raise
+        if self.catalog is before:
+            self._rebuilding = False
+        else:
+            self.publish()
+
     def append(self, layer: str, df: DataFrame, step: str | None = None) -> None:
         self.commit(appends={layer: (self.write(layer, df), df.schema)}, steps=[step] if step else None)
 
