@@ -1,5 +1,8 @@
 """Reports over the mart, against reference SQL, and the one-scan dashboard."""
 
+import datetime as dt
+import decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +51,25 @@ def test_matrix_pivots_payment_by_product_line(full_wh):
     by_payment = {r["payment"]: r for r in matrix.collect()}
     for cell in cells:
         assert by_payment[cell["payment"]][cell["product_line"]] == cell["total"]
+
+
+MART = "id long, year_actual int, quarter_actual int, month_actual int, first_day_of_week date, city string, branch string, " \
+    "quantity int, total decimal(18,4), gross_income decimal(18,4), rating decimal(18,1)"
+
+
+def test_subtotals_and_restated_weeks(spark):
+    # Made-up sales; one is a return, and one has an empty city.
+    monday, later = dt.date(2024, 1, 1), dt.date(2024, 4, 1)
+    sales = [(1, 2024, 1, 1, monday, "Oslo", "A", 2, "21", "1", "8.0"), (2, 2024, 1, 1, monday, "Oslo", "B", -1, "-10.5", "-0.5", "5.0"),
+             (3, 2024, 2, 4, later, "", "A", 1, "10.5", "0.5", "7.0")]
+    mart = spark.createDataFrame([(*s[:8], *map(decimal.Decimal, s[8:])) for s in sales], MART)
+    got = {tuple(r)[:5]: (r["purchases"], r["quantity"], float(r["total"]), r["avg_rating"]) for r in reports.sales_subtotals(mart).collect()}
+    # Groups by time are 1, 1, 2 and 2; those by place are 1, 2 and 3, and each month has its own places.
+    assert len(got) == (1 + 1 + 2 + 2) + (2 + 2 + 2 + 2) + (3 + 3 + 3 + 3)
+    assert got[(None,) * 5] == (3, 2, 21.0, pytest.approx(20 / 3))
+    assert got[(2024, 1, 1, "Oslo", None)] == (2, 1, 10.5, 6.5) and got[(2024, None, None, "", "A")] == (1, 1, 10.5, 7.0)
+    assert (None, None, None, None, "A") not in got
+    arrivals = spark.createDataFrame([(1, "2024-01-03 10:00:00"), (2, "2024-02-07 10:00:00"), (3, "2024-01-05 10:00:00")], "id long, t string")
+    weeks = reports.weekly_income_restatement(mart, arrivals.select("id", F.col("t").cast("timestamp_ntz").alias("loaded_at")))
+    assert sorted((str(r[0]), str(r[1]), r[2], float(r[3]), float(r[4])) for r in weeks.collect()) == [
+        ("2024-01-01", "2024-01-01", 1, 1.0, 1.0), ("2024-01-01", "2024-02-05", 1, -0.5, 0.5), ("2024-04-01", "2024-01-01", 1, 0.5, 0.5)]

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstar.plans import labels, revisions
 from tillstar.plans.labels import stacked_dictionaries, variants
+from tillstar.plans.reference_sql import RECEIPT_VERSIONS_SQL
 from tillstar.plans.validation import FIELD_NAMES, RAW_COLUMNS
 from tillstar.plans.warehouse import CalendarOrphanError, full_refresh
 from tillstar.sources.layers import scratch_root
 
+from table_rows import duck_rows, rows
+
 BASE = dict(branch="A", city="Oslo", customer_type="Member", gender="Female", product_line="Toys", unit_price="10.00", quantity="2", tax="1",
             total="21", date="3/5/2023", time="10:30", payment="Cash", cogs="20", gross_margin_percentage="4.7", gross_income="1", rating="8.5")
 
@@ -55,6 +58,11 @@ def test_corrections_replace_sales_and_replays_do_not_undo_them(spark):
     assert wh.store.catalog.version == version and shown(wh, "date", "quantity", "payment", "total") == expected
 
 
+def test_corrections_match_reference_sql(spark, small_dir, duck):
+    got = revisions.run_sales_correction_load(spark, small_dir).select("id", "invoice_id", "src_seq", "corrections")
+    assert rows(got) == duck_rows(duck, RECEIPT_VERSIONS_SQL)
+
+
 def test_withdrawn_files_leave_every_layer_and_free_their_ids(spark):
     rows = [
         (1, "bad.csv", "111-11-1111", {"date": "3/5/2022"}), (2, "good.csv", "222-22-2222", {}), (3, "bad.csv", "333-33-3333", {}),
@@ -84,6 +92,20 @@ def test_a_freed_id_dated_outside_the_calendar_changes_nothing(spark):
     assert shown(wh, "date") == before and wh.read("raw").count() == 3
 
 
+def test_sales_rejected_for_supplied_money_are_salvaged_once(spark):
+    wh = warehouse(spark, [
+        (1, "a.csv", "1", {}), (2, "a.csv", "2", {"tax": "free"}), (3, "a.csv", "2", {"cogs": None, "city": "Bergen"}), (4, "a.csv", "1", {"total": "n/a"}),
+        (5, "a.csv", "3", {"tax": None, "rating": "good"}), (6, "a.csv", "4", {"gross_income": "1e999", "date": "6/7/2022", "payment": "Voucher"}),
+    ])
+    got = revisions.salvage_sales(wh).collect()
+    assert sorted(map(tuple, got)) == [(2, 2), (3, 6)]
+    for _ in range(2):
+        assert [(i, n.strip(), d, c, p, t) for i, n, d, c, p, t in shown(wh, "date", "city", "payment", "total")] == [
+            ("1", "1", "2023-03-05", "Oslo", "Cash", "21.0000"), ("2", "2", "2023-03-05", "Oslo", "Cash", "21.0000"), ("3", "4", "2022-06-07", "Oslo", "Voucher", "21.0000")]
+        assert sorted(r["src_seq"] for r in wh.read("errors").collect()) == [3, 4, 5] and consistent(wh)
+        assert revisions.salvage_sales(wh).count() == 0
+
+
 def test_labels_spelled_differently_become_one(spark):
     wh = warehouse(spark, [
         (1, "a.csv", "1", {"payment": "Cash "}), (2, "a.csv", "2", {"payment": "CASH", "city": "oslo", "branch": "a"}), (3, "a.csv", "3", {"city": " Oslo"}),

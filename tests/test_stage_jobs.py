@@ -93,3 +93,16 @@ def test_sale_outside_the_calendar_stops_only_the_facts(spark, small_dir, tmp_pa
     assert warehouse_jobs.run_nds_city(spark, folder).count() > 0
     with pytest.raises(CalendarOrphanError):
         warehouse_jobs.run_fact_sales(spark, folder)
+
+
+def test_rejected_receipts_are_followed_until_repaired(spark):
+    from tillstar.plans.stage_jobs import rejected_receipts
+
+    # Made-up rows: receipt a is repaired, b known before, c open; a null id and a duplicate don't count.
+    errors = spark.createDataFrame(
+        [(2, "a", "22P02", "f1"), (4, "a", "23502", "f2"), (5, "b", "22007", "f9"), (6, "c", "22003", "f1"), (7, None, "22P02", "f1"), (8, "c", "23505", "f1")],
+        "src_seq long, invoice_id string, sql_state string, src_file string")
+    valid = spark.createDataFrame([(3, "a          "), (1, "b          ")], "src_seq long, invoice_id string")
+    manifest = spark.createDataFrame([("f1", "till"), ("f2", "web")], "src_file string, sender string")
+    got = [(r[0].strip(), *r[1:]) for r in rejected_receipts(errors, valid, manifest).collect()]
+    assert sorted(got) == [("a", 2, 4, "23502", "web", 3, "repaired"), ("b", 1, 5, "22007", None, 1, "known"), ("c", 1, 6, "22003", "till", None, "open")]

@@ -431,6 +431,17 @@ FULL_REFRESH_MART_SQL = _over_keyed(
 )
 
 
+# The latest version of every receipt by its distinct contents, with the id of its first valid row.
+_CONTENTS = (
+    "SELECT rpad(substr(invoice_id, 1, 11), 11, ' ') AS fitted, min(src_seq) AS seen "
+    f"FROM validated WHERE sql_state IS NULL OR sql_state = '23505' GROUP BY {', '.join(_ALL)}"
+)
+RECEIPT_VERSIONS_SQL = _over_validated(
+    "SELECT CAST(row_number() OVER (ORDER BY min(seen)) AS BIGINT) AS id, fitted AS invoice_id, max(seen) AS src_seq, "
+    f"CAST(count(*) - 1 AS INTEGER) AS corrections FROM ({_CONTENTS}) GROUP BY fitted"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
@@ -455,4 +466,5 @@ def oracle_queries() -> dict[str, str]:
         "unique_first_wins": UNIQUE_FIRST_WINS_SQL,
         "fact_sales_wide": FACT_SALES_WIDE_SQL,
         "full_refresh_load": FULL_REFRESH_MART_SQL,
+        "csv_warehouse_load": FULL_REFRESH_MART_SQL,
     }

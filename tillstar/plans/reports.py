@@ -16,9 +16,10 @@ reduced map-side before the one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.calendar import week_start
 from tillstar.plans.built import full_warehouse
 
 
@@ -73,6 +74,40 @@ def activity_by_day_of_week(mart: DataFrame) -> DataFrame:
     return mart.groupBy("day_of_week", "day_name").agg(F.count(F.lit(1)).alias("purchases"))
 
 
+TIME_LEVELS = ["year_actual", "quarter_actual", "month_actual"]
+PLACE_LEVELS = ["city", "branch"]
+
+
+def sales_subtotals(mart: DataFrame) -> DataFrame:
+    """Sales figures for every level of the calendar with every level of place, totals included.
+
+    A column that a row's levels do not name is null. One scan feeds all twelve
+    groupings, and each is reduced map-side before the one shuffle.
+    """
+    levels = [TIME_LEVELS[:t] + PLACE_LEVELS[:p] for t in range(4) for p in range(3)]
+    purchases = F.count(F.lit(1))
+    return mart.groupingSets(levels, *TIME_LEVELS, *PLACE_LEVELS).agg(
+        purchases.alias("purchases"),
+        F.sum(F.col("quantity").cast("long")).alias("quantity"),
+        F.sum("total").cast("decimal(18,4)").alias("total"),
+        F.sum("gross_income").cast("decimal(18,4)").alias("gross_income"),
+        (F.sum("rating").cast("double") / purchases).alias("avg_rating"),
+    ).filter("purchases > 0")
+
+
+def weekly_income_restatement(mart: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Gross income per sale week as each week's deliveries changed it.
+
+    ``arrivals`` (id, loaded_at) says when each sale was delivered. The running
+    sum goes over one row for each pair of weeks.
+    """
+    loaded = arrivals.select("id", week_start(F.to_date("loaded_at")).alias("load_week"))
+    weeks = mart.select("id", F.col("first_day_of_week").alias("week_start"), "gross_income").join(loaded, "id").groupBy("week_start", "load_week").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("gross_income").cast("decimal(18,4)").alias("added_income"))
+    so_far = Window.partitionBy("week_start").orderBy("load_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weeks.withColumn("known_income", F.sum("added_income").over(so_far).cast("decimal(18,4)"))
+
+
 REPORTS = {
     "total_gross_income": total_gross_income,
     "gross_income_by_week": gross_income_by_week,
@@ -168,6 +203,17 @@ def run_payment_product_line_matrix(spark: SparkSession, data_dir: str) -> DataF
     return payment_product_line_matrix(full_warehouse(spark, data_dir).mart())
 
 
+def run_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales figures with subtotals along the calendar and the places."""
+    return sales_subtotals(full_warehouse(spark, data_dir).mart())
+
+
+def run_weekly_income_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each week's gross income grew with later deliveries."""
+    wh = full_warehouse(spark, data_dir)
+    return weekly_income_restatement(wh.mart(), wh.read("valid").select("id", "loaded_at"))
+
+
 def run_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten reports from one read of the published mart."""
     return dashboard(full_warehouse(spark, data_dir).mart())
@@ -182,7 +228,6 @@ def weekly_income_by_product_line(sales: DataFrame, tax_rate: float = 5) -> Data
     ``decimal(18,4)`` and the decimals are summed per Monday week and
     product line: the report without building the warehouse first.
     """
-    from tillstar.functions.calendar import week_start
     from tillstar.functions.money import sales_measures, to_decimal
 
     first = F.min_by(F.struct("date", "product_line", "unit_price", "quantity"), "src_seq")

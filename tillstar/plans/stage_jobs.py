@@ -243,3 +243,28 @@ def late_sales(valid: DataFrame, days: int = 30) -> DataFrame:
 def run_late_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that arrive long after their sale date, per delivered file."""
     return late_sales(full_warehouse(spark, data_dir, "valid").read("valid"))
+
+
+def rejected_receipts(errors: DataFrame, valid: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each receipt that was rejected for bad data, with the valid row that repaired it, if any.
+
+    ``status`` is ``open`` while no valid row holds the invoice id, ``known`` if
+    one came before every rejected row, else ``repaired``. ``sender`` is that of
+    the last rejected row's file.
+    """
+    failed = errors.filter((F.col("sql_state") != parsing.UNIQUE_VIOLATION) & F.col("invoice_id").isNotNull())
+    receipts = failed.groupBy(v.fitted_key(F.col("invoice_id")).alias("invoice_id")).agg(
+        F.count(F.lit(1)).alias("failed_rows"), F.min("src_seq").alias("first_failed"), F.max(F.struct("src_seq", "sql_state", "src_file")).alias("last"))
+    sold = valid.select("invoice_id", F.col("src_seq").alias("valid_src_seq"))
+    out = receipts.select("*", F.col("last.src_file").alias("src_file")).join(manifest.select("src_file", "sender"), "src_file", "left").join(sold, "invoice_id", "left")
+    status = (
+        F.when(F.col("valid_src_seq").isNull(), "open").when(F.col("valid_src_seq") < F.col("first_failed"), "known").otherwise("repaired")
+    )
+    return out.select("invoice_id", "failed_rows", F.col("last.src_seq").alias("last_failed"), F.col("last.sql_state").alias("last_state"),
+                      "sender", "valid_src_seq", status.alias("status"))
+
+
+def run_rejected_receipt_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts rejected for bad data, and whether a valid row for them has arrived."""
+    wh = full_warehouse(spark, data_dir, "valid")
+    return rejected_receipts(wh.read("errors"), wh.read("valid"), read_table(spark, data_dir, "drop_manifest"))
