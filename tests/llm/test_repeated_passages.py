@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from tillstar.llm.repeated_passages import run_unrepeated_passages
+from tillstar.llm.repeated_passages import run_unrepeated_passages, without_repeats
 
 
 def expected(rows):
@@ -47,6 +47,15 @@ def test_shared_passages_of_all_lengths(spark, tmp_path, letters):
     check(spark, tmp_path, rows)
 
 
+def test_crowded_anchors_give_the_same(spark):
+    rng = random.Random(3)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(90))
+    rows = [(i, "".join(rng.choice("abcdefgh") for _ in range(30)) + passage[rng.randrange(9):] + str(i % 40) * 30, None) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    whole, split = (sorted(map(str, without_repeats(docs, group=group).collect())) for group in (1000, 20))
+    assert whole == split
+
+
 def test_odd_texts(spark, tmp_path):
     line = "The same line stands in each of these documents, word by word. "
     rows = [(1, None, None), (2, "", None), (3, "x" * 49, None), (4, "x" * 49, None), (5, "x" * 50, None), (6, "x" * 300, None), (7, "xy" * 40_000, None),

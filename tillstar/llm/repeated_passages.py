@@ -2,14 +2,15 @@
 
 Every string of 50 bytes is judged: where it also starts in a document with a
 smaller id, its bytes go. Such strings are too many to compare one by one, so
-each text is first cut into pieces at anchors. An anchor is the 24-byte run with
+each text is first cut into pieces at anchors. An anchor is the 16-byte run with
 the smallest hash among those inside a 50-byte string, so equal strings have
 equal anchors, wherever they stand. All strings around one anchor form a piece.
 
 * A piece that an earlier document holds in full goes as a whole.
 * A piece whose anchor occurs nowhere else with other surroundings stays.
-* Only the rest, mostly where repeated passages begin and end, is compared
-  string by string.
+* Only the rest, mostly where repeated passages begin and end, is sent with its
+  bytes and compared string by string, in groups of anchors. Anchors with too
+  many surroundings for one task are compared by the hashes of their strings.
 
 Copies within a task are settled there, so a passage that a third of all
 documents share sends one row for each batch of documents.
@@ -28,7 +29,9 @@ from tillstar.llm.storage import stored
 from tillstar.llm.words import mix, text_slices
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 16
+# Pieces with their bytes that are compared in one task, at most twice as many.
+GROUP = 100_000
 # Texts put together again at a time.
 CUT_ROWS = 500
 
@@ -72,7 +75,7 @@ def pieces(offsets: np.ndarray, data: np.ndarray) -> dict[str, np.ndarray]:
     count = np.diff(first, append=len(starts))
     begin = starts[first]
     text = np.searchsorted(offsets, begin, side="right") - 1
-    return {"text": text, "start": begin - offsets[text], "strings": count, "anchor": runs[anchors[first]].view(np.int64),
+    return {"text": text, "start": begin - offsets[text], "strings": count, "anchor": runs[anchors[first]].astype(np.uint32).view(np.int32),
             "content": strings.hashes(begin, begin + count + LENGTH - 1).view(np.int64)}
 
 
@@ -107,22 +110,58 @@ def _find_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found[n], pa.int32() if n in ("start", "strings") else None) for n in names], names)
 
 
-def _find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of the listed pieces, as the hashes of its two halves."""
+def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed pieces of each text, a row each, with their bytes."""
     for batch in batches:
-        ids, versions, lists = batch.column("id").to_numpy(), batch.column("version").to_numpy(), batch.column("pieces")
-        for first, offsets, data in text_slices(batch.column("text")):
-            strings = Strings(data)
-            part = lists.slice(first, len(offsets) - 1)
-            listed = part.flatten()
-            row = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
-            count, start = listed.field("strings").to_numpy().astype(np.int64), listed.field("start").to_numpy().astype(np.int64)
-            row, within = np.repeat(row, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            start = np.repeat(start, count) + within
-            begin = start + offsets[row]
-            halves = [strings.hashes(begin + a, begin + b).view(np.int64) for a, b in ((0, LENGTH // 2), (LENGTH // 2, LENGTH))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[first + row]), pa.array(versions[first + row]), pa.array(start, pa.int32()), *map(pa.array, halves)],
-                                             ["id", "version", "start", "left", "right"])
+        for at in range(0, len(batch), CUT_ROWS):
+            rows = batch.slice(at, CUT_ROWS)
+            lists = rows.column("pieces")
+            listed, count = lists.flatten(), lists.value_lengths().to_numpy()
+            owner = np.repeat(np.arange(len(rows)), count)
+            texts = [text.as_py().encode() for text in rows.column("text")]
+            start, strings = listed.field("start").to_numpy(), listed.field("strings").to_numpy()
+            content = [texts[i][a : a + n + LENGTH - 1] for i, a, n in zip(owner.tolist(), start.tolist(), strings.tolist())]
+            yield pa.RecordBatch.from_arrays([listed.field("anchor"), rows.column("id").take(owner), rows.column("version").take(owner), listed.field("start"),
+                                              pa.array(content, pa.binary())], ["anchor", "id", "version", "start", "content"])
+
+
+def _strings_of(pieces: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
+    """Every string of some pieces: the piece's number, the start in its text and the hashes of both halves."""
+    contents = pieces.column("content")
+    size = np.array([len(c.as_buffer()) for c in contents], np.int64)
+    strings = Strings(np.frombuffer(b"".join(c.as_buffer() for c in contents), np.uint8))
+    count = size - LENGTH + 1
+    piece = np.repeat(np.arange(len(size)), count)
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    begin = (np.cumsum(size) - size)[piece] + within
+    return {"piece": piece, "start": pieces.column("start").to_numpy()[piece] + within, "left": strings.hashes(begin, begin + LENGTH // 2).view(np.int64),
+            "right": strings.hashes(begin + LENGTH // 2, begin + LENGTH).view(np.int64)}
+
+
+def _compare(pieces: pa.Table) -> pa.Table:
+    """The strings that a smaller id in the group holds too."""
+    found, ids = _strings_of(pieces), pieces.column("id").to_numpy()
+    owner = ids[found["piece"]]
+    order = np.lexsort((owner, found["right"], found["left"]))
+    left, right = found["left"][order], found["right"][order]
+    new = np.concatenate([[True], (left[1:] != left[:-1]) | (right[1:] != right[:-1])])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    gone = np.sort(order[owner[order] > owner[order][first]])
+    # Neighbours of one piece make one mark.
+    piece, start = found["piece"][gone], found["start"][gone]
+    heads = np.flatnonzero((np.diff(piece, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+    at = piece[heads]
+    return pa.table({"id": ids[at], "version": pieces.column("version").to_numpy()[at], "start": pa.array(start[heads], pa.int32()),
+                     "strings": pa.array(np.diff(heads, append=len(gone)), pa.int32())})
+
+
+def _hashed_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = _strings_of(batch)
+        owner = found.pop("piece")
+        names = ["id", "version", *found]
+        columns = [batch.column("id").take(owner), batch.column("version").take(owner), pa.array(found["start"], pa.int32()), pa.array(found["left"]), pa.array(found["right"])]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def _spans(marks: pa.StructArray) -> list[tuple[int, int]]:
@@ -152,7 +191,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group: int = GROUP) -> DataFrame:
     """(doc_id, n_bytes, spans, kept): every text without the passages that a smaller id holds.
 
     ``spans`` are the removed byte ranges and ``kept`` the remaining bytes, which
@@ -162,30 +201,43 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id")
     texts = docs.select(F.col(id_col).alias("doc_id"), number, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    schema = "id long, version long, start int, strings int, anchor long, content long, copied boolean"
-    found = texts.select("id", "version", "text").mapInArrow(_find_pieces, schema)
-    content = F.when(~F.col("copied"), F.col("content"))
+    # Tells rows that share an id apart.
+    texts = texts.withColumn("version", F.hash("text"))
+    schema = "id long, version int, start int, strings int, anchor int, content long, copied boolean"
     # Both windows below use this one shuffle.
-    found = found.repartition("anchor")
+    found = texts.select("id", "version", "text").mapInArrow(_find_pieces, schema).repartition("anchor")
+    content = F.when(~F.col("copied"), F.col("content"))
     same, around = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
-    found = found.select("id", "version", "start", "strings", (F.col("copied") | (F.col("id") > F.min("id").over(same))).alias("gone"),
+    found = found.select("id", "version", "start", "strings", "anchor", (F.col("copied") | (F.col("id") > F.min("id").over(same))).alias("gone"),
                          (F.min(content).over(around) != F.max(content).over(around)).alias("unsure"))
     found = stored(found.filter("gone or unsure"))
 
-    listed = F.collect_list(F.struct("start", "strings"))
-    unsure = found.filter("not gone").groupBy("id", "version").agg(listed.alias("pieces"))
-    strings = texts.select("id", "version", "text").join(unsure, ["id", "version"]).select("id", "version", "text", "pieces")
-    strings = stored(strings.mapInArrow(_find_strings, "id long, version long, start int, left long, right long"))
-    earliest = strings.groupBy("left", "right").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    repeated = strings.join(earliest, ["left", "right"]).filter("id > first").select("id", "version", "start", F.lit(1).alias("strings"))
-
-    marks = found.filter("gone").select("id", "version", "start", "strings").union(repeated).groupBy("id", "version").agg(listed.alias("marks"))
+    # One shuffle of the texts serves both joins with them.
+    texts = texts.repartition("id", "version")
+    unsure = found.filter("not gone")
+    crowded = stored(unsure.groupBy("anchor").count().filter(F.col("count") > group).select("anchor"))
+    groups = unsure.count() // group + 1
+    repeated = _with_text(texts, unsure.join(crowded, "anchor", "left_anti")).groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(
+        _compare, "id long, version int, start int, strings int")
+    marks = found.filter("gone").select("id", "version", "start", "strings").union(repeated)
+    if crowded.limit(1).count():
+        strings = stored(_with_text(texts, unsure.join(crowded, "anchor", "left_semi")).mapInArrow(
+            _hashed_strings, "id long, version int, start int, left long, right long"))
+        earliest = strings.groupBy("left", "right").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+        marks = marks.union(strings.join(earliest, ["left", "right"]).filter("id > first").select("id", "version", "start", F.lit(1)))
+
+    marks = marks.groupBy("id", "version").agg(F.collect_list(F.struct("start", "strings")).alias("marks"))
     marked = texts.join(marks, ["id", "version"], "left").select("doc_id", "text", "marks")
     kind = docs.schema[id_col].dataType.simpleString()
     return marked.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
 
 
+def _with_text(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    listed = pieces.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
+    joined = texts.join(listed, ["id", "version"]).select("doc_id", "id", "version", "text", "pieces")
+    return joined.mapInArrow(_with_bytes, "anchor int, id long, version int, start int, content binary")
+
+
 def run_unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages of earlier ones."""
     kept = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
