@@ -7,11 +7,12 @@ from tillstar.plans.reference_sql import REJECT_SUMMARY_SQL, VALIDATE_SPLIT_SQL,
 
 from table_rows import duck_rows, rows
 
+# A receipt made up for the test.
 GOOD = {
-    "invoice_id": "750-67-8428", "branch": "A", "city": "Yangon", "customer_type": "Member",
-    "gender": "Female", "product_line": "Health and beauty", "unit_price": "74.69", "quantity": "7",
-    "tax": "26.1415", "total": "548.9715", "date": "1/5/2019", "time": "13:08", "payment": "Ewallet",
-    "cogs": "522.83", "gross_margin_percentage": "4.761904762", "gross_income": "26.1415", "rating": "9.1",
+    "invoice_id": "123-45-6789", "branch": "A", "city": "Lorvale", "customer_type": "Member",
+    "gender": "Female", "product_line": "Garden tools", "unit_price": "20.00", "quantity": "3",
+    "tax": "3.0", "total": "63.0", "date": "1/5/2019", "time": "13:08", "payment": "Voucher",
+    "cogs": "60.00", "gross_margin_percentage": "4.761904762", "gross_income": "3.0", "rating": "9.1",
 }
 
 
@@ -61,7 +62,8 @@ def test_stored_ids_reject_repeats(spark):
 
 def test_error_log_keeps_raw_id_and_numbers_after_start(spark):
     raw = raw_frame(spark, [{"invoice_id": "100-00-0001"}, {"invoice_id": "100-00-00012"}, {"invoice_id": None}])
-    errors = v.error_rows(v.validate_sales(raw), start_id=40).orderBy("id").collect()
+    numbered, last = v.number_outcomes(v.validate_sales(raw), {"valid": 7, "error": 40})
+    errors = v.error_rows(numbered).orderBy("id").collect()
     assert [(r["id"], r["invoice_id"], r["sql_state"]) for r in errors] == [
         (41, "100-00-00012", "23505"), (42, None, "23502")]
     assert all(r["message"] for r in errors)
@@ -69,9 +71,9 @@ def test_error_log_keeps_raw_id_and_numbers_after_start(spark):
 
 
 def test_valid_rows_keep_labels_but_fit_widths(spark):
-    raw = raw_frame(spark, [{"branch": "AB", "city": " Yangon ", "payment": "card "}])
-    valid = v.valid_rows(v.validate_sales(raw)).collect()[0]
-    assert (valid["branch"], valid["city"], valid["payment"]) == ("A", " Yangon ", "card ")
+    raw = raw_frame(spark, [{"branch": "AB", "city": " Lorvale ", "payment": "card "}])
+    valid = v.valid_rows(v.number_outcomes(v.validate_sales(raw))[0]).collect()[0]
+    assert (valid["branch"], valid["city"], valid["payment"]) == ("A", " Lorvale ", "card ")
     assert valid["quantity"] == 7 and valid["time"] == 13 * 3600 + 8 * 60
 
 
