@@ -10,9 +10,9 @@ from table_rows import duck_rows, rows
 # A receipt made up for the test.
 GOOD = {
     "invoice_id": "123-45-6789", "branch": "A", "city": "Lorvale", "customer_type": "Member",
-    "gender": "Female", "product_line": "Garden tools", "unit_price": "20.00", "quantity": "3",
-    "tax": "3.0", "total": "63.0", "date": "1/5/2019", "time": "13:08", "payment": "Voucher",
-    "cogs": "60.00", "gross_margin_percentage": "4.761904762", "gross_income": "3.0", "rating": "9.1",
+    "gender": "Female", "product_line": "Garden tools", "unit_price": "20.00", "quantity": "7",
+    "tax": "7.0", "total": "147.0", "date": "1/5/2019", "time": "13:08", "payment": "Voucher",
+    "cogs": "140.00", "gross_margin_percentage": "4.761904762", "gross_income": "7.0", "rating": "9.1",
 }
 
 
