@@ -80,8 +80,18 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     """
     rows = labelled.select(F.col(label_col).cast("int"), F.col(text_col).cast("string")).filter(F.col(label_col).isin(0, 1))
     found = rows.mapInArrow(_counts, "label int, buckets binary, shares binary").toArrow()
+    model = _fitted(found, epochs, rate)
+    # Give the features' memory back before the next stage needs it.
+    del found
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fitted(found: pa.Table, epochs: int, rate: float) -> QualityModel:
+    """Stochastic gradient descent over the hashed features of some texts."""
     labels = found["label"].to_numpy()
-    texts = [(np.frombuffer(b.as_py(), np.int32), np.frombuffer(s.as_py(), np.float32)) for b, s in zip(found["buckets"], found["shares"], strict=True)]
+    # The features stay where they arrived; these only point to them.
+    texts = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float32)) for b, s in zip(found["buckets"], found["shares"], strict=True)]
     rng = np.random.default_rng(7)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
     layer, bias = np.zeros((WIDTH, 2), np.float32), np.zeros(2, np.float32)
