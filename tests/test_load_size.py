@@ -1,6 +1,10 @@
 """A load moves its wide rows as rarely as it can, whatever Spark guesses about the size of small tables."""
 
-from tillstar.plans import star
+from pyspark.sql import functions as F
+
+from tillstar.plans import star, warehouse
+from tillstar.plans.warehouse import incremental_load
+from tillstar.sources.layers import scratch_root
 
 
 def plan(df):
@@ -13,3 +17,11 @@ def test_labels_reach_the_sales_without_a_shuffle(full_wh):
     facts = full_wh.fact_rows(full_wh.read("sales"))
     for df in (sales, facts, star.snowflake_join(full_wh.read("sales"), full_wh.dictionaries())):
         assert "SortMergeJoin" not in plan(df) and "hashpartitioning" not in plan(df)
+
+
+def test_a_backlog_takes_few_runs(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(warehouse.Warehouse, "load_batch", lambda self, raw, batch: taken.append(raw.count()))
+    raw = spark.range(50).select(F.timestamp_add("DAY", F.col("id").cast("int"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("loaded_at"))
+    incremental_load(spark, raw, scratch_root(spark, "backlog"))
+    assert taken == [6, 6, 12, 24, 2]
