@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.plans import labels, revisions
 from tillstar.plans.labels import stacked_dictionaries, variants
 from tillstar.plans.reference_sql import RECEIPT_VERSIONS_SQL
-from tillstar.plans.validation import FIELD_NAMES, RAW_COLUMNS
+from tillstar.plans.validation import FIELD_NAMES, RAW_COLUMNS, parse_sales
 from tillstar.plans.warehouse import CalendarOrphanError, full_refresh
 from tillstar.sources.layers import scratch_root
 
@@ -81,6 +81,19 @@ def test_withdrawn_files_leave_every_layer_and_free_their_ids(spark):
             assert sorted(map(tuple, wh.read(table).select(*columns).collect())) == sorted(map(tuple, alone.read(table).select(*columns).collect()))
 
 
+def test_a_withdrawal_parses_only_rows_that_take_a_freed_id(spark, monkeypatch):
+    wh = warehouse(spark, [
+        (1, "bad.csv", "111-11-1111", {}), (2, "good.csv", "222-22-2222", {}), (3, "good.csv", "111-11-1111", {}), (4, "good.csv", "111-11-1111", {}),
+        (5, "good.csv", "111-11-1111", {"quantity": "many"}),
+    ])
+    parsed = []
+    monkeypatch.setattr(revisions, "parse_sales", lambda raw: parsed.append(raw) or parse_sales(raw))
+    revisions.withdraw_files(wh, spark.createDataFrame([("bad.csv",)], "src_file string"))
+    assert [r["src_seq"] for r in parsed[0].collect()] == [3]
+    # The rows are stored by themselves: a filter on parsed values can't reach the whole raw stage.
+    assert "Join" not in parsed[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_freed_id_dated_outside_the_calendar_changes_nothing(spark):
     wh = warehouse(spark, [(1, "bad.csv", "111-11-1111", {}), (2, "good.csv", "333-33-3333", {})])
     late = raw_rows(spark, [(3, "good.csv", "111-11-1111", {"date": "1/1/2018"})])
