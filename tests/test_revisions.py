@@ -58,6 +58,20 @@ def test_corrections_replace_sales_and_replays_do_not_undo_them(spark):
     assert wh.store.catalog.version == version and shown(wh, "date", "quantity", "payment", "total") == expected
 
 
+def test_corrections_shuffle_no_delivered_text(spark):
+    versions = revisions.receipt_versions(raw_rows(spark, [(1, "a.csv", "111-11-1111", {}), (2, "b.csv", "111-11-1111", {"total": "21.0"})]))
+    assert [tuple(r) for r in versions.collect()] == [("111-11-1111", 2, 1)]
+    plan = versions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Join" not in plan and not [step for step in plan.splitlines() if "hashpartitioning" in step and "product_line" in step]
+
+
+def test_few_changed_sales_leave_the_others_in_place(spark, monkeypatch):
+    ids = spark.range(3)
+    for most, sent in [(3, True), (2, False)]:
+        monkeypatch.setattr(revisions, "FEW_IDS", most)
+        assert ("ResolvedHint (strategy=broadcast)" in revisions.sent_if_few(ids)._jdf.queryExecution().analyzed().toString()) == sent
+
+
 def test_corrections_match_reference_sql(spark, small_dir, duck):
     got = revisions.run_sales_correction_load(spark, small_dir).select("id", "invoice_id", "src_seq", "corrections")
     assert rows(got) == duck_rows(duck, RECEIPT_VERSIONS_SQL)
